@@ -20,7 +20,7 @@ from forecourt.functions.dates import as_date
 from forecourt.operators import geography as geo
 from forecourt.operators import history
 from forecourt.operators.joins import bounded_broadcast
-from forecourt.plans.store import for_write
+from forecourt.plans.store import cut_lineage, for_write
 from forecourt.plans.warehouse import Warehouse
 from forecourt.schema import DIMENSION_COLUMNS
 from forecourt.sources import tables
@@ -50,7 +50,7 @@ def purge_prices(wh: Warehouse, dates: list[_dt.date] | None = None) -> list[_dt
     if not dates:
         return []
     scope = prices.filter(F.col("Dateofoccurance").isin(dates))
-    kept = geo.remove_rejects(scope, rejects).checkpoint()
+    kept = cut_lineage(geo.remove_rejects(scope, rejects))
     present = {r[0] for r in kept.select("Dateofoccurance").distinct().collect()}
     for_write(kept, ["Dateofoccurance"]).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("Dateofoccurance").parquet(wh.path("prices"))
@@ -71,7 +71,7 @@ def enrich_full(wh: Warehouse, gazetteer: DataFrame, run_date: _dt.date | str,
     d = as_date(run_date)
     source = keys_from if keys_from is not None else wh.read("prices")
     looked = geo.lookup_postcodes(history.distinct_postcodes(source), gazetteer)
-    result = geo.with_outcome(looked, None, d).checkpoint()
+    result = cut_lineage(geo.with_outcome(looked, None, d))
     for name in ("postcode_details", "postcode_rejects"):
         wh.create_if_absent(name)
     wh.overwrite("postcode_details", result.filter(F.col("outcome") == "resolved"))
@@ -96,7 +96,7 @@ def enrich_incremental(wh: Warehouse, gazetteer: DataFrame, run_date: _dt.date |
     dimension = wh.read("postcode_details")
     day_prices = history.day_rows(wh.read("prices"), d)
     candidates = geo.not_in_dimension(history.distinct_postcodes(day_prices), dimension)
-    result = geo.with_outcome(geo.lookup_postcodes(candidates, gazetteer), d, d).checkpoint()
+    result = cut_lineage(geo.with_outcome(geo.lookup_postcodes(candidates, gazetteer), d, d))
     guard_open = dimension.filter(F.col("dateofevent") == F.lit(d)).isEmpty()
     if guard_open:
         stored = wh.read("postcode_rejects").select("Postcode", "dateofevent")
@@ -125,7 +125,7 @@ def replay_incremental(prices: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """
     pairs = prices.select(F.col("postcode").alias("Postcode"), "Dateofoccurance").distinct()
     keys = pairs.select("Postcode").distinct()
-    looked = geo.lookup_postcodes(keys, gazetteer).checkpoint()
+    looked = cut_lineage(geo.lookup_postcodes(keys, gazetteer))
     dated = pairs.join(looked.filter(F.col("Postcode").isNotNull()), "Postcode", "inner")
     resolved = dated.filter(F.col("City").isNotNull()).groupBy(
         "Postcode", "City", "country", "region").agg(F.min("Dateofoccurance").alias("dateofevent"))

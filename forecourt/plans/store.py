@@ -17,6 +17,7 @@ the cluster names; jobs read it from the session.
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 from collections.abc import Callable
 
@@ -24,14 +25,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (required)."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the setting is required.  A local session (master
+    ``local[...]``) without it gets a fresh temporary folder, since there the
+    only executor is the local machine.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir", None
     )
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by the cluster"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a folder shared by the cluster"
+            )
+        root = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="forecourt-checkpoints-"))
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -47,6 +57,12 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     return current.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder and return a DataFrame reading it."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused folder below the checkpoint folder."""
     return f"{checkpoint_root(spark)}/forecourt/{purpose}-{uuid.uuid4().hex}"
