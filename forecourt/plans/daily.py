@@ -7,9 +7,9 @@
 4. Remove that date's prices whose postcode is a stored reject.
 
 Each step reads only the run date's partitions, so the daily cost follows
-the size of one day, not of the history.  When the warehouse has no
-consolidated history yet, the first run builds it from the snapshot rows and
-runs a full enrichment before the daily steps.
+the size of one day, not of the history.  When the warehouse has no postcode
+tables yet, the first run builds them with a full enrichment over the
+postcodes of the stored history before the daily steps.
 """
 
 from __future__ import annotations
@@ -17,10 +17,11 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.functions.dates import as_date
 from forecourt.operators import history
-from forecourt.plans.consolidate import rebuild_price_day, rebuild_prices
+from forecourt.plans.consolidate import rebuild_price_day
 from forecourt.plans.enrich import directory_lookup, enrich_full, enrich_incremental
 from forecourt.plans.ingest import ingest_documents
 from forecourt.plans.warehouse import Warehouse
@@ -36,10 +37,11 @@ def run_day(wh: Warehouse, run_date: _dt.date | str, fetches: DataFrame, feeds:
     A re-run of the same date changes nothing.
     """
     d = as_date(run_date)
-    if not wh.exists("prices"):
-        all_rows = wh.snapshot_rows() if prior is None else prior.unionByName(wh.snapshot_rows())
-        rebuild_prices(wh, all_rows)
-        enrich_full(wh, gazetteer, d - _dt.timedelta(days=1))
+    if not wh.exists("postcode_details"):
+        stored = wh.snapshot_rows() if prior is None else prior.unionByName(wh.snapshot_rows())
+        wh.create_if_absent("prices")
+        enrich_full(wh, gazetteer, d - _dt.timedelta(days=1),
+                    keys_from=stored.filter(F.col("Dateofoccurance") < F.lit(d)))
     ingest_documents(wh, fetches, feeds, prior=prior, run_date=d)
     day_rows = history.day_rows(wh.snapshot_rows(), d)
     if prior is not None:

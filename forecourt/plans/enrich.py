@@ -34,30 +34,36 @@ def directory_lookup(directory: DataFrame) -> DataFrame:
 def purge_prices(wh: Warehouse, dates: list[_dt.date] | None = None) -> list[_dt.date]:
     """Delete from the consolidated table every price whose postcode is a stored reject.
 
-    Only the dates that hold such a price are rewritten (or only ``dates``,
-    when given).  The new rows of those dates are staged in the checkpoint
-    folder, then replace the dates; a date left without rows ends up empty.
-    Returns the dates rewritten.
+    One pass over the (postcode, date) columns finds the dates that hold a
+    rejected price and the dates where every price is rejected.  Only those
+    dates are rewritten, in place: a dynamic partition overwrite stages the
+    new files and swaps each date's folder at commit.  A date left without
+    rows is emptied explicitly.  ``dates`` limits the purge to those dates.
+    Returns the dates changed.
     """
     rejects = wh.read("postcode_rejects")
-    keys = rejects.select(F.col("Postcode").alias("postcode")).filter(
+    keys = rejects.select(F.col("Postcode").alias("postcode"), F.lit(1).alias("_rej")).filter(
         F.col("postcode").isNotNull()).distinct()
     prices = wh.read("prices")
-    if dates is None:
-        hit = prices.select("postcode", "Dateofoccurance").join(keys, "postcode", "left_semi")
-        # Bounded by the number of calendar days in the history.
-        dates = sorted(r[0] for r in hit.select("Dateofoccurance").distinct().collect())
-    if not dates:
-        return []
-    scope = prices.filter(F.col("Dateofoccurance").isin(dates))
-    kept = cut_lineage(geo.remove_rejects(scope, rejects))
-    present = {r[0] for r in kept.select("Dateofoccurance").distinct().collect()}
-    for_write(kept, ["Dateofoccurance"]).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("Dateofoccurance").parquet(wh.path("prices"))
-    for d in dates:
-        if d not in present:
-            wh.replace_partition("prices", "Dateofoccurance", d, kept.filter(F.lit(False)))
-    return dates
+    if dates is not None:
+        prices = prices.filter(F.col("Dateofoccurance").isin(dates))
+    flagged = prices.select("postcode", "Dateofoccurance").join(keys, "postcode", "left")
+    per_day = flagged.groupBy("Dateofoccurance").agg(
+        F.max(F.coalesce("_rej", F.lit(0))).alias("hit"),
+        F.min(F.coalesce("_rej", F.lit(0))).alias("all_hit"),
+    ).filter(F.col("hit") == 1)
+    # One row per calendar day at most, so this stays small.
+    changed = per_day.collect()
+    emptied = sorted(r["Dateofoccurance"] for r in changed if r["all_hit"] == 1)
+    partial = sorted(r["Dateofoccurance"] for r in changed if r["all_hit"] == 0)
+    if partial:
+        kept = geo.remove_rejects(prices.filter(F.col("Dateofoccurance").isin(partial)), rejects)
+        for_write(kept, ["Dateofoccurance"]).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("Dateofoccurance").parquet(
+            wh.path("prices"))
+    for d in emptied:
+        wh.replace_partition("prices", "Dateofoccurance", d, prices.filter(F.lit(False)))
+    return sorted(emptied + partial)
 
 
 def enrich_full(wh: Warehouse, gazetteer: DataFrame, run_date: _dt.date | str,

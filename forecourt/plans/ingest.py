@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ from forecourt.operators import ingest as ops
 from forecourt.plans.warehouse import Warehouse
 from forecourt.schema import FEED_SNAPSHOT_COLUMNS
 from forecourt.sources import tables
-from forecourt.sources.documents import parse_documents
+from forecourt.sources.documents import parse_documents, spread_documents
 
 QUARANTINE_COLUMNS = ["fetch_id", "feed", "source_url", "run_date", "status", "reason"]
 
@@ -39,15 +40,16 @@ def quarantine(docs: DataFrame) -> DataFrame:
     return docs.filter(~F.col("accepted")).select(*QUARANTINE_COLUMNS)
 
 
-def rows_to_load(fetches: DataFrame, feeds: DataFrame, stored: DataFrame | None = None,
+def rows_to_load(docs: DataFrame, feeds: DataFrame, stored: DataFrame | None = None,
                  prior: DataFrame | None = None, dedup: bool = False) -> DataFrame:
-    """Snapshot rows of the documents not yet loaded, with their provenance.
+    """Snapshot rows of the parsed documents not yet loaded, with their provenance.
 
-    ``stored``: rows of the snapshot store (feed, Dateofoccurance, source_url);
-    ``prior``: snapshot rows kept elsewhere (feed, Dateofoccurance).  Their
-    feed-days without a source document block a load.
+    ``docs``: output of ``parse_documents``.  ``stored``: rows of the
+    snapshot store (feed, Dateofoccurance, source_url); ``prior``: snapshot
+    rows kept elsewhere (feed, Dateofoccurance).  Feed-days stored without a
+    source document block a load.
     """
-    used = ops.first_accepted(parse_documents(fetches))
+    used = ops.first_accepted(docs)
     blocked = []
     if stored is not None:
         done = stored.filter(F.col("source_url").isNotNull()).select(
@@ -83,16 +85,22 @@ def ingest_documents(wh: Warehouse, fetches: DataFrame, feeds: DataFrame,
         if prior is not None:
             prior = prior.filter(F.col("Dateofoccurance") == F.lit(day))
     load_id = uuid.uuid4().hex
-    rows = rows_to_load(fetches, feeds, stored, prior, dedup).withColumn("load_id", F.lit(load_id))
+    # Parsed once, used by both writes; lost blocks are recomputed from the fetch log.
+    docs = parse_documents(spread_documents(fetches)).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows_to_load(docs, feeds, stored, prior, dedup).withColumn("load_id", F.lit(load_id))
     wh.append("snapshots", rows)
 
-    bad = quarantine(parse_documents(fetches))
+    bad = quarantine(docs)
     if run_date is not None:
         wh.create_if_absent("feed_quarantine")
         wh.replace_partition("feed_quarantine", "run_date", as_date(run_date), bad)
     else:
         wh.overwrite("feed_quarantine", bad)
-    return wh.read("snapshots").filter(F.col("load_id") == load_id).select(*FEED_SNAPSHOT_COLUMNS)
+    docs.unpersist()
+    loaded = wh.read("snapshots").filter(F.col("load_id") == load_id)
+    if run_date is not None:
+        loaded = loaded.filter(F.col("Dateofoccurance") == F.lit(as_date(run_date)))
+    return loaded.select(*FEED_SNAPSHOT_COLUMNS)
 
 
 def fetch_latency(fetches: DataFrame) -> DataFrame:
@@ -101,7 +109,7 @@ def fetch_latency(fetches: DataFrame) -> DataFrame:
     Aggregated per document first, then per feed-day, so only small partial
     results are shuffled.
     """
-    docs = parse_documents(fetches)
+    docs = parse_documents(spread_documents(fetches))
     acc = F.col("accepted")
     per_doc = docs.groupBy("feed", "run_date", "source_url").agg(
         F.count(F.lit(1)).alias("_attempts"),
@@ -149,12 +157,12 @@ def ingest_all_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched document that cannot be loaded, with the reason."""
-    return quarantine(parse_documents(tables.feed_fetches(spark, data_dir)))
+    return quarantine(parse_documents(spread_documents(tables.feed_fetches(spark, data_dir))))
 
 
 def feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header and station count of every successful fetch under the fixed feed schema."""
-    docs = parse_documents(tables.feed_fetches(spark, data_dir))
+    docs = parse_documents(spread_documents(tables.feed_fetches(spark, data_dir)))
     return docs.filter(F.col("status") == 200).select(
         "fetch_id", "feed", "run_date", "parsed", "last_updated",
         F.col("n_stations").cast("int").alias("n_stations"),
@@ -162,7 +170,7 @@ def feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flat_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    docs = parse_documents(tables.feed_fetches(spark, data_dir)).filter(
+    docs = parse_documents(spread_documents(tables.feed_fetches(spark, data_dir))).filter(
         (F.col("status") == 200) & F.col("parsed") & F.col("stations").isNotNull())
     return ops.flatten_station(ops.explode_stations(docs, ["fetch_id", "feed"]),
                                ["fetch_id", "feed", "pos", "station"])
@@ -193,8 +201,8 @@ def cast_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key de-duplication of each feed-day's load: one entry per address and postcode."""
-    rows = rows_to_load(tables.feed_fetches(spark, data_dir), tables.retailer_feeds(spark, data_dir),
-                        dedup=True)
+    docs = parse_documents(spread_documents(tables.feed_fetches(spark, data_dir)))
+    rows = rows_to_load(docs, tables.retailer_feeds(spark, data_dir), dedup=True)
     return rows.select("feed", "Dateofoccurance", "site_id", "address", "postcode",
                        "B7", "E5", "SDV", "E10")
 

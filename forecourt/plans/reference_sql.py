@@ -424,3 +424,148 @@ d AS (SELECT upper(regexp_replace(postcode, '[\t\n\x0B\f\r\p{Z}\x{85}\x{1C}-\x{1
 SELECT u.postcode AS Postcode, d.canonical, CAST(u.n AS BIGINT) AS n_price_rows, CAST(u.s AS BIGINT) AS n_sites
 FROM u JOIN d ON d.nk = u.nk AND d.m = 1 AND d.nk <> ''
 """
+
+# ---------------------------------------------------------------------------
+# Feed documents (DuckDB JSON functions)
+# ---------------------------------------------------------------------------
+
+# A JSON leaf as a double: a JSON number, or a string holding a decimal number
+# (surrounding white space allowed); anything else is NULL.
+def _json_number(doc: str, path: str) -> str:
+    text = f"json_extract_string({doc}, '{path}')"
+    return (
+        f"(CASE WHEN json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') "
+        f"THEN CAST({text} AS DOUBLE) "
+        f"WHEN json_type({doc}, '{path}') = 'VARCHAR' AND regexp_full_match({text}, "
+        r"'\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*') "
+        rf"THEN CAST(regexp_replace({text}, '^\s+|\s+$', '', 'g') AS DOUBLE) END)"
+    )
+
+
+# Every fetch with its outcome: valid JSON, an object, the stations array and its length.
+_FETCH_OUTCOMES = """
+SELECT *,
+  CASE WHEN status <> 200 THEN 'status'
+       WHEN NOT valid THEN 'not_json'
+       WHEN NOT is_object OR coalesce(n_stations, 0) = 0 THEN 'no_stations' END AS reason
+FROM (
+  SELECT *, CASE WHEN is_object THEN
+                   CASE WHEN json_type(body, '$.stations') = 'ARRAY'
+                        THEN CAST(json_array_length(body, '$.stations') AS BIGINT) END END AS n_stations
+  FROM (
+    SELECT *, CASE WHEN valid THEN json_type(body) = 'OBJECT' ELSE false END AS is_object
+    FROM (SELECT *, status = 200 AND coalesce(json_valid(body), false) AS valid FROM feed_fetches) a
+  ) b
+) c
+"""
+
+FEED_DOCUMENT_QUARANTINE = f"""
+SELECT fetch_id, feed, source_url, run_date, status, reason FROM ({_FETCH_OUTCOMES}) o
+WHERE reason IS NOT NULL
+"""
+
+FEED_PARSE = f"""
+SELECT fetch_id, feed, run_date, is_object AS parsed,
+       CASE WHEN is_object THEN json_extract_string(body, '$.last_updated') END AS last_updated,
+       CAST(n_stations AS INTEGER) AS n_stations
+FROM ({_FETCH_OUTCOMES}) o WHERE status = 200
+"""
+
+# One row per station element of status-200 object documents with a stations array.
+_ELEMENTS = f"""
+SELECT fetch_id, feed, source_url, run_date, fetched_at, reason, pos,
+       json_extract(body, '$.stations[' || pos || ']') AS e
+FROM (SELECT *, unnest(range(n_stations)) AS pos FROM ({_FETCH_OUTCOMES}) o
+      WHERE status = 200 AND is_object AND n_stations IS NOT NULL) x
+"""
+
+_FLAT = f"""
+SELECT fetch_id, feed, source_url, run_date, fetched_at, reason, CAST(pos AS INTEGER) AS pos,
+       json_type(e) = 'NULL' AS is_null,
+       json_extract_string(e, '$.site_id') AS site_id,
+       json_extract_string(e, '$.brand') AS brand,
+       json_extract_string(e, '$.address') AS address,
+       json_extract_string(e, '$.postcode') AS postcode,
+       {_json_number('e', '$.location.latitude')} AS latitude,
+       {_json_number('e', '$.location.longitude')} AS longitude,
+       {_json_number('e', '$.prices.B7')} AS B7,
+       {_json_number('e', '$.prices.E10')} AS E10,
+       {_json_number('e', '$.prices.E5')} AS E5,
+       {_json_number('e', '$.prices.SDV')} AS SDV
+FROM ({_ELEMENTS}) x
+"""
+
+FLATTEN_STATIONS = f"""
+SELECT fetch_id, pos, site_id, brand, address, postcode, latitude, longitude, B7, E10, E5, SDV
+FROM ({_FLAT}) f
+"""
+
+BRAND_ALLOW_FILTER = f"""
+SELECT f.fetch_id, f.pos, f.feed, f.site_id, f.brand
+FROM ({_FLAT}) f JOIN retailer_feeds r ON r.feed = f.feed
+WHERE r.brand_allow IS NOT NULL AND f.brand IS NOT NULL AND list_contains(r.brand_allow, f.brand)
+"""
+
+CAST_COORDINATES = f"""
+SELECT f.fetch_id, f.pos, f.site_id, f.latitude, f.longitude
+FROM ({_FLAT}) f JOIN retailer_feeds r ON r.feed = f.feed
+WHERE r.coords_as_text AND NOT f.is_null
+"""
+
+# Station rows of the earliest accepted fetch per document and run date, allow-lists applied.
+_USED_ROWS = f"""
+SELECT f.* FROM (
+  SELECT *, min(fetched_at) OVER (PARTITION BY source_url, run_date) AS first_at,
+         min(fetch_id) FILTER (WHERE TRUE) OVER (PARTITION BY source_url, run_date, fetched_at) AS first_id
+  FROM ({_FLAT}) x WHERE reason IS NULL) f
+JOIN retailer_feeds r ON r.feed = f.feed
+WHERE f.fetched_at = f.first_at AND f.fetch_id = f.first_id
+  AND (r.brand_allow IS NULL OR (f.brand IS NOT NULL AND list_contains(r.brand_allow, f.brand)))
+"""
+
+_INGEST_COLS = (
+    "feed, site_id, brand, address, postcode, latitude, longitude, B7, E5, SDV, E10, "
+    "run_date AS Dateofoccurance"
+)
+
+INGEST_ALL_FETCHES = f"""
+SELECT {_INGEST_COLS} FROM ({_USED_ROWS}) u
+WHERE NOT EXISTS (SELECT 1 FROM price_snapshots s WHERE s.feed = u.feed AND s.Dateofoccurance = u.run_date)
+"""
+
+INGEST_FEED_DAY = f"{INGEST_ALL_FETCHES} AND u.run_date = DATE '2024-12-20'"
+
+DEDUP_STATIONS = f"""
+SELECT feed, run_date AS Dateofoccurance, site_id, address, postcode, B7, E5, SDV, E10
+FROM (SELECT *, row_number() OVER (PARTITION BY feed, run_date, address, postcode
+                                   ORDER BY source_url, pos) AS rn
+      FROM ({_USED_ROWS}) u) d
+WHERE rn = 1
+"""
+
+FEED_FETCH_LATENCY = f"""
+WITH o AS ({_FETCH_OUTCOMES}),
+d AS (SELECT feed, run_date, source_url, min(fetched_at) FILTER (WHERE reason IS NULL) AS first_ok
+      FROM o GROUP BY ALL),
+a AS (SELECT feed, run_date, count(*) AS attempts,
+             count(*) FILTER (WHERE reason IS NULL) AS accepted,
+             min(fetched_at) FILTER (WHERE reason IS NULL) AS first_accepted_at
+      FROM o GROUP BY ALL),
+l AS (SELECT feed, run_date, count(first_ok) AS documents, max(first_ok) AS last_used_at FROM d GROUP BY ALL)
+SELECT a.feed, a.run_date, CAST(a.attempts AS BIGINT) AS attempts, CAST(a.accepted AS BIGINT) AS accepted,
+       CAST(l.documents AS BIGINT) AS documents, a.first_accepted_at, l.last_used_at,
+       CASE WHEN l.last_used_at IS NOT NULL
+            THEN CAST(timezone('UTC', l.last_used_at) AS DATE) > a.run_date END AS late
+FROM a JOIN l ON l.feed = a.feed AND l.run_date = a.run_date
+"""
+
+DAILY_RUN = f"""
+WITH day AS (
+  SELECT {_SNAPSHOT_COLS} FROM price_snapshots WHERE Dateofoccurance = DATE '2024-12-20'
+  UNION ALL
+  SELECT site_id, brand, address, postcode, latitude, longitude, B7, E5, SDV, E10, Dateofoccurance
+  FROM ({INGEST_FEED_DAY}) i),
+c AS (SELECT DISTINCT * FROM day)
+SELECT c.* FROM c LEFT JOIN postcode_directory d ON d.postcode = c.postcode
+WHERE c.postcode IS NULL OR d.admin_district IS NOT NULL
+"""

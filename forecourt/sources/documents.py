@@ -95,3 +95,16 @@ def parse_documents(fetches: DataFrame, body: str = "body", status: str = "statu
         .withColumn("accepted", F.col("reason").isNull())
         .drop("_doc", "_fits", "_valid")
     )
+
+
+def spread_documents(fetches: DataFrame) -> DataFrame:
+    """Spread fetch rows over the cluster's cores when they arrive in fewer partitions.
+
+    Fetched documents are few, large rows and parsing them is the costly
+    step; a log landed as a few files would otherwise be parsed by a few
+    tasks.  Input that is already split finely is left as it is.
+    """
+    cores = fetches.sparkSession.sparkContext.defaultParallelism
+    if fetches.rdd.getNumPartitions() >= cores:
+        return fetches
+    return fetches.repartition(cores)
