@@ -68,13 +68,15 @@ def rows_to_load(docs: DataFrame, feeds: DataFrame, stored: DataFrame | None = N
 
 def ingest_documents(wh: Warehouse, fetches: DataFrame, feeds: DataFrame,
                      prior: DataFrame | None = None, run_date: _dt.date | str | None = None,
-                     dedup: bool = False) -> DataFrame:
+                     dedup: bool = False, incremental_quarantine: bool = False) -> DataFrame:
     """Load fetched documents into the snapshot tables; return the rows stored by this load.
 
     With ``run_date`` only that date's fetches are considered (a daily run);
     without it every run date in ``fetches`` is (backfill or resume).  Fetches
     that cannot be loaded go to the quarantine table, so failed feeds are
-    reported while the others load.
+    reported while the others load: the daily run replaces that date's
+    quarantine, a backfill replaces the whole table, and an incremental
+    caller (a stream) adds the fetches not yet quarantined.
     """
     wh.create_if_absent("snapshots")
     stored = wh.read("snapshots")
@@ -91,8 +93,11 @@ def ingest_documents(wh: Warehouse, fetches: DataFrame, feeds: DataFrame,
     wh.append("snapshots", rows)
 
     bad = quarantine(docs)
-    if run_date is not None:
-        wh.create_if_absent("feed_quarantine")
+    wh.create_if_absent("feed_quarantine")
+    if incremental_quarantine:
+        known = wh.read("feed_quarantine").select("fetch_id")
+        wh.append("feed_quarantine", bad.join(known, "fetch_id", "left_anti"))
+    elif run_date is not None:
         wh.replace_partition("feed_quarantine", "run_date", as_date(run_date), bad)
     else:
         wh.overwrite("feed_quarantine", bad)
