@@ -150,8 +150,10 @@ def station_history(snapshots: DataFrame) -> DataFrame:
 def merge_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Merge snapshot rows of later days into a station history.
 
-    Each touched station's last version is extended when the new days start
-    with the same attributes, and closed otherwise; new versions follow.
+    A touched station's stored versions are collapsed again together with
+    the new days' items.  Stored versions are already maximal runs, ordered
+    by their first item, so only the last one can grow: it is extended when
+    the new days start with the same attributes, and closed otherwise.
     Untouched stations keep their rows.
     """
     fresh = by_station(new_rows).select(
@@ -160,15 +162,7 @@ def merge_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
     ).distinct()
     touched = fresh.select(*STATION).distinct()
     old = history.join(touched, STATION, "left_semi").drop("is_current")
-    # The last version in sequence order is the only one that can be extended.
-    w = Window.partitionBy(*STATION).orderBy(
-        F.col("valid_from").desc(), F.col("brand").desc_nulls_last(),
-        F.col("address").desc_nulls_last(), F.col("postcode").desc_nulls_last())
-    last = old.withColumn("_i", F.row_number().over(w))
-    keep = last.filter("_i > 1").drop("_i")
-    tail = last.filter("_i = 1").drop("_i")
-    merged = _versions(tail.unionByName(fresh))
-    rebuilt = _mark_current(keep.unionByName(merged))
+    rebuilt = _mark_current(_versions(old.unionByName(fresh)))
     untouched = history.join(touched, STATION, "left_anti")
     return untouched.unionByName(rebuilt)
 
