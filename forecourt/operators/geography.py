@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.text import postcode_key
-from forecourt.operators.joins import split_null_keys
+from forecourt.operators.joins import spread_null_key
 from forecourt.schema import SNAPSHOT_COLUMNS
 
 GEO_COLUMNS = ["City", "country", "region"]
@@ -82,20 +82,24 @@ def with_outcome(looked_up: DataFrame, resolved_date=None, rejected_date=None) -
     )
 
 
+def _resolving(gazetteer: DataFrame) -> DataFrame:
+    """Gazetteer rows with a City, keyed for joining on ``_key``."""
+    return gazetteer.filter(F.col("City").isNotNull()).select(
+        F.col("Postcode").alias("_key"), *GEO_COLUMNS)
+
+
 def enrich_prices(prices: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Usable price rows with their City, country and region.
 
     A row is usable when its postcode is NULL (kept, with NULL geography) or
-    its postcode resolves in the gazetteer.  NULL-postcode rows bypass the
-    join, so they never pile up in one shuffle partition.
+    its postcode resolves in the gazetteer.  One left join: NULL postcodes
+    join on a spread, never-matching key, so they neither pile up in one
+    shuffle partition nor need a second pass over the prices.
     """
-    nulls, keyed = split_null_keys(prices, "postcode")
-    geo = gazetteer.filter(F.col("City").isNotNull()).withColumnRenamed("Postcode", "postcode")
-    matched = keyed.join(geo, "postcode", "inner")
-    cols = SNAPSHOT_COLUMNS + GEO_COLUMNS
-    unmatched_nulls = nulls.select(*SNAPSHOT_COLUMNS, *[F.lit(None).cast("string").alias(c)
-                                                        for c in GEO_COLUMNS])
-    return matched.select(*cols).unionByName(unmatched_nulls)
+    keyed = prices.withColumn("_key", spread_null_key("postcode", *prices.columns))
+    j = keyed.join(_resolving(gazetteer), "_key", "left")
+    usable = F.col("postcode").isNull() | F.col("City").isNotNull()
+    return j.filter(usable).select(*SNAPSHOT_COLUMNS, *GEO_COLUMNS)
 
 
 def purge_rejected(prices: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -104,11 +108,10 @@ def purge_rejected(prices: DataFrame, gazetteer: DataFrame) -> DataFrame:
     Equivalent to deleting every row whose postcode is a rejected key, where
     the rejected keys are the price postcodes that do not resolve.
     """
-    nulls, keyed = split_null_keys(prices, "postcode")
-    good = (gazetteer.filter(F.col("City").isNotNull())
-            .select(F.col("Postcode").alias("postcode")))
-    kept = keyed.join(good, "postcode", "left_semi")
-    return kept.select(*prices.columns).unionByName(nulls.select(*prices.columns))
+    good = _resolving(gazetteer).select("_key", F.lit(True).alias("_ok"))
+    keyed = prices.withColumn("_key", spread_null_key("postcode", *prices.columns))
+    j = keyed.join(good, "_key", "left")
+    return j.filter(F.col("postcode").isNull() | F.col("_ok")).select(*prices.columns)
 
 
 def purged_rows(prices: DataFrame, gazetteer: DataFrame) -> DataFrame:

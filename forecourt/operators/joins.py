@@ -25,10 +25,13 @@ def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(small) if n <= max_rows else small
 
 
-def split_null_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Rows with a NULL key and the rest.
+def spread_null_key(key: str, *row_cols: str):
+    """A join key that never sends NULL keys to one task.
 
-    NULL keys never match in an equi-join, and hash partitioning would send
-    all of them to one task; joining only the non-NULL rows avoids that.
+    A NULL key is replaced by a value that no lookup table holds (it starts
+    with U+0000) and that differs from row to row (a hash of ``row_cols``),
+    so NULL-key rows stay unmatched, as in an equi-join, but spread evenly
+    over the shuffle partitions instead of piling up in one.
     """
-    return df.filter(F.col(key).isNull()), df.filter(F.col(key).isNotNull())
+    salt = F.concat(F.lit("\u0000"), F.xxhash64(*row_cols).cast("string"))
+    return F.coalesce(F.col(key), salt)

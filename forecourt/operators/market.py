@@ -43,12 +43,19 @@ def brand_day_stats(prices: DataFrame) -> DataFrame:
 
 
 def cheapest_by_city(enriched: DataFrame) -> DataFrame:
-    """Cheapest plausible price per day, city and grade, with the smallest site_id at that price."""
+    """Cheapest plausible price per day, city and grade, with the smallest site_id at that price.
+
+    Prices are first reduced to one per station (a numeric minimum, combined
+    before the shuffle); the city level then counts stations without a
+    distinct-count and picks the cheapest from one row per station.
+    """
     rows = enriched.filter(F.col("City").isNotNull() & F.col("site_id").isNotNull())
     p = counted_prices(rows, ["Dateofoccurance", "City", "site_id"])
-    return p.groupBy("Dateofoccurance", "City", "grade").agg(
+    per_site = p.groupBy("Dateofoccurance", "City", "grade", "site_id").agg(
+        F.min("price").alias("price"))
+    return per_site.groupBy("Dateofoccurance", "City", "grade").agg(
         F.min(F.struct("price", "site_id")).alias("_best"),
-        F.count_distinct("site_id").alias("n_stations"),
+        F.count(F.lit(1)).alias("n_stations"),
     ).select(
         "Dateofoccurance", "City", "grade",
         F.col("_best.price").alias("min_price"), F.col("_best.site_id").alias("site_id"),

@@ -38,27 +38,37 @@ def station_days(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def daily_grade_prices(days: DataFrame) -> DataFrame:
-    """One row per station, grade and day that has a daily price."""
-    return (
-        days.unpivot([*STATION, "Dateofoccurance"], GRADES, "grade", "price")
-        .filter(F.col("price").isNotNull())
-    )
-
+def with_previous(days: DataFrame) -> DataFrame:
+    """Per station-day, each grade's previous priced day and price (``prev_date_<g>``, ``prev_<g>``).
 
-def with_previous(prices: DataFrame) -> DataFrame:
-    """Add prev_date and prev_price: the station's previous day with a price for that grade."""
-    w = Window.partitionBy(*STATION, "grade").orderBy("Dateofoccurance")
-    prev = F.lag(F.struct("Dateofoccurance", "price")).over(w)
-    return prices.withColumn("_prev", prev).select(
-        "*", F.col("_prev.Dateofoccurance").alias("prev_date"),
-        F.col("_prev.price").alias("prev_price"),
-    ).drop("_prev")
+    Works on the wide per-day rows, ordered by date within the station:
+    the last non-NULL price before the day.  Keeping the rows wide until
+    after the window keeps the station partitioning, so no second shuffle.
+    """
+    w = (Window.partitionBy(*STATION).orderBy("Dateofoccurance")
+         .rowsBetween(Window.unboundedPreceding, -1))
+    out = days
+    for g in GRADES:
+        out = out.withColumn(f"prev_{g}", F.last(g, ignorenulls=True).over(w)).withColumn(
+            f"prev_date_{g}",
+            F.last(F.when(F.col(g).isNotNull(), F.col("Dateofoccurance")), ignorenulls=True).over(w))
+    return out
+
+
+def grade_rows(days: DataFrame) -> DataFrame:
+    """One row per station, grade and day with a daily price, with the previous priced day."""
+    per_grade = F.explode(F.array(*[
+        F.struct(F.lit(g).alias("grade"), F.col(g).alias("price"),
+                 F.col(f"prev_date_{g}").alias("prev_date"), F.col(f"prev_{g}").alias("prev_price"))
+        for g in GRADES
+    ])).alias("_g")
+    return with_previous(days).select(*STATION, "Dateofoccurance", per_grade).select(
+        *STATION, "Dateofoccurance", "_g.*").filter(F.col("price").isNotNull())
 
 
 def price_changes(snapshots: DataFrame) -> DataFrame:
     """Every day whose daily price differs from the station's previous priced day."""
-    p = with_previous(daily_grade_prices(station_days(snapshots)))
+    p = grade_rows(station_days(snapshots))
     return p.filter(F.col("prev_price").isNotNull() & (F.col("price") != F.col("prev_price"))).select(
         *STATION, "grade", "Dateofoccurance", "prev_date", "prev_price", "price",
         (F.col("price") - F.col("prev_price")).alias("change"),
@@ -66,13 +76,22 @@ def price_changes(snapshots: DataFrame) -> DataFrame:
 
 
 def update_frequency(snapshots: DataFrame) -> DataFrame:
-    """Per feed and grade: stations and station-days with a daily price, changes, change rate."""
-    p = with_previous(daily_grade_prices(station_days(snapshots)))
-    changed = (F.col("prev_price").isNotNull() & (F.col("price") != F.col("prev_price"))).cast("long")
-    per_station = p.groupBy(*STATION, "grade").agg(
-        F.count(F.lit(1)).alias("days"), F.sum(changed).alias("changes")
-    )
-    return per_station.groupBy("feed", "grade").agg(
+    """Per feed and grade: stations and station-days with a daily price, changes, change rate.
+
+    Counted per station on the wide rows (no extra shuffle), then per feed
+    and grade from one row per station and grade.
+    """
+    d = with_previous(station_days(snapshots))
+    sums = []
+    for g in GRADES:
+        changed = F.col(f"prev_{g}").isNotNull() & (F.col(g) != F.col(f"prev_{g}"))
+        sums += [F.count(g).alias(f"days_{g}"), F.sum(changed.cast("long")).alias(f"changes_{g}")]
+    per_station = d.groupBy(*STATION).agg(*sums)
+    per_grade = per_station.select("feed", F.explode(F.array(*[
+        F.struct(F.lit(g).alias("grade"), F.col(f"days_{g}").alias("days"),
+                 F.col(f"changes_{g}").alias("changes")) for g in GRADES])).alias("_g")
+    ).select("feed", "_g.*").filter(F.col("days") > 0)
+    return per_grade.groupBy("feed", "grade").agg(
         F.count(F.lit(1)).alias("n_stations"),
         F.sum("days").alias("n_station_days"),
         F.sum("changes").alias("n_changes"),

@@ -67,12 +67,13 @@ def purge_prices(wh: Warehouse, dates: list[_dt.date] | None = None) -> list[_dt
 
 
 def enrich_full(wh: Warehouse, gazetteer: DataFrame, run_date: _dt.date | str,
-                keys_from: DataFrame | None = None) -> DataFrame:
+                keys_from: DataFrame | None = None, purge: bool = True) -> DataFrame:
     """Full enrichment: replace dimension and reject table, then purge the prices.
 
     Keys are the distinct postcodes of the consolidated table (or of
     ``keys_from``).  Dimension rows get no date; reject rows get ``run_date``.
-    Returns the looked-up keys with their outcome.
+    ``purge=False`` leaves the consolidated table to the caller.  Returns the
+    looked-up keys with their outcome.
     """
     d = as_date(run_date)
     source = keys_from if keys_from is not None else wh.read("prices")
@@ -82,10 +83,20 @@ def enrich_full(wh: Warehouse, gazetteer: DataFrame, run_date: _dt.date | str,
         wh.create_if_absent(name)
     wh.overwrite("postcode_details", result.filter(F.col("outcome") == "resolved"))
     wh.overwrite("postcode_rejects", result.filter(F.col("outcome") == "rejected"))
-    purge_prices(wh)
+    if purge:
+        purge_prices(wh)
     return result
 
 
+def rebuild_purged_prices(wh: Warehouse, snapshots: DataFrame, gazetteer: DataFrame) -> None:
+    """Replace the consolidated table with the distinct snapshot rows minus rejected prices.
+
+    Rebuilding and purging in one write; dates left without rows disappear.
+    """
+    wh.create_if_absent("prices")
+    wh.overwrite("prices", geo.purge_rejected(history.consolidate(snapshots), gazetteer))
+
+
 def enrich_incremental(wh: Warehouse, gazetteer: DataFrame, run_date: _dt.date | str,
                        purge_dates: list[_dt.date] | None = None) -> DataFrame:
     """Incremental enrichment of one load date.
@@ -191,11 +202,16 @@ def postcode_lookup_join_normalized(spark: SparkSession, data_dir: str) -> DataF
 
 
 def purge_rejected_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The consolidated history rewritten without the prices of rejected postcodes."""
+    """The consolidated history rewritten without the prices of rejected postcodes.
+
+    The postcode tables come from a full enrichment; the history is written
+    once, already without the rejected prices.
+    """
     wh = Warehouse.fresh(spark, "purge")
-    wh.create_if_absent("prices")
-    wh.overwrite("prices", _history(spark, data_dir))
-    enrich_full(wh, _gazetteer(spark, data_dir), FULL_RUN_DATE)
+    snaps = tables.price_snapshots(spark, data_dir)
+    gaz = _gazetteer(spark, data_dir)
+    enrich_full(wh, gaz, FULL_RUN_DATE, keys_from=snaps, purge=False)
+    rebuild_purged_prices(wh, snaps, gaz)
     return wh.read("prices")
 
 
@@ -214,11 +230,18 @@ def enriched_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_postcodes_full(spark: SparkSession, data_dir: str, run_date: str = FULL_RUN_DATE) -> DataFrame:
-    """Full run: dimension and reject table from the whole history, then the purge."""
+    """Full run: dimension and reject table from the whole history, and the purged history.
+
+    The distinct postcodes of the history are those of its snapshot rows, so
+    keys are read from the snapshots directly; the history is written once,
+    already purged.
+    """
     wh = Warehouse.fresh(spark, "enrich-full")
-    wh.create_if_absent("prices")
-    wh.overwrite("prices", _history(spark, data_dir))
-    return enrich_full(wh, _gazetteer(spark, data_dir), run_date)
+    snaps = tables.price_snapshots(spark, data_dir)
+    gaz = _gazetteer(spark, data_dir)
+    result = enrich_full(wh, gaz, run_date, keys_from=snaps, purge=False)
+    rebuild_purged_prices(wh, snaps, gaz)
+    return result
 
 
 def new_postcodes_for_day(spark: SparkSession, data_dir: str, day: str = INCREMENTAL_DAY) -> DataFrame:
