@@ -262,9 +262,9 @@ def enrich_postcodes_incremental(spark: SparkSession, data_dir: str,
     wh = Warehouse.fresh(spark, "enrich-incremental")
     snaps = tables.price_snapshots(spark, data_dir)
     gaz = _gazetteer(spark, data_dir)
-    wh.create_if_absent("prices")
-    wh.overwrite("prices", history.consolidate(snaps.filter(F.col("Dateofoccurance") < F.lit(d))))
-    enrich_full(wh, gaz, d - _dt.timedelta(days=1))
+    before = snaps.filter(F.col("Dateofoccurance") < F.lit(d))
+    enrich_full(wh, gaz, d - _dt.timedelta(days=1), keys_from=before, purge=False)
+    rebuild_purged_prices(wh, before, gaz)
     wh.replace_partition("prices", "Dateofoccurance", d, history.consolidate_day(snaps, d))
     return enrich_incremental(wh, gaz, d)
 

@@ -50,6 +50,13 @@ def rows_to_load(docs: DataFrame, feeds: DataFrame, stored: DataFrame | None = N
     source document block a load.
     """
     used = ops.first_accepted(docs)
+    if prior is not None or stored is not None:
+        # Only the run dates of these documents can be blocked: at most one per calendar day.
+        days = [r[0] for r in docs.select("run_date").distinct().collect()]
+        if prior is not None:
+            prior = prior.filter(F.col("Dateofoccurance").isin(days))
+        if stored is not None:
+            stored = stored.filter(F.col("Dateofoccurance").isin(days))
     blocked = []
     if stored is not None:
         done = stored.filter(F.col("source_url").isNotNull()).select(
