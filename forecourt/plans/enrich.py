@@ -81,6 +81,7 @@ def enrich_full(wh: Warehouse, gazetteer: DataFrame, run_date: _dt.date | str,
     result = cut_lineage(geo.with_outcome(looked, None, d))
     for name in ("postcode_details", "postcode_rejects"):
         wh.create_if_absent(name)
+        wh.ensure_column(name, "dateofevent", "date")
     wh.overwrite("postcode_details", result.filter(F.col("outcome") == "resolved"))
     wh.overwrite("postcode_rejects", result.filter(F.col("outcome") == "rejected"))
     if purge:

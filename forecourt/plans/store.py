@@ -22,6 +22,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -169,16 +170,26 @@ class TableStore:
         self.overwrite(name, self.spark.read.schema(ddl).parquet(staging))
         _remove_own_folder(self.spark, staging)
 
-    def has_column(self, name: str, column: str) -> bool:
-        if not self.exists(name):
-            return False
-        return column in self.spark.read.parquet(self.path(name)).columns
+    def columns(self, name: str) -> list[str]:
+        ddl, _ = self._schemas[name]
+        return [f.name for f in self.spark.createDataFrame([], ddl).schema.fields]
 
-    def add_column(self, name: str, column: str, ddl_with_column: str) -> None:
-        """Add a column to a stored table if absent; existing rows read NULL.
+    def ensure_column(self, name: str, column: str, type_ddl: str) -> bool:
+        """Add ``column`` to the table's schema if absent; rows stored before read NULL.
 
-        The table is re-declared with the wider schema; Parquet files written
-        before the change simply lack the column.
+        Parquet files written before the change simply lack the column, so no
+        data is rewritten.  Returns True when the column was added.
         """
-        _, parts = self._schemas[name]
-        self._schemas[name] = (ddl_with_column, parts)
+        if column in self.columns(name):
+            return False
+        ddl, parts = self._schemas[name]
+        data = [c for c in ddl.split(", ") if c.split(" ", 1)[0] not in parts]
+        keys = [c for c in ddl.split(", ") if c.split(" ", 1)[0] in parts]
+        self._schemas[name] = (", ".join(data + [f"{column} {type_ddl}"] + keys), parts)
+        return True
+
+    def backfill(self, name: str, column: str, value) -> None:
+        """Set ``column`` to ``value`` on every row (no condition), by a staged rewrite."""
+        ddl, _ = self._schemas[name]
+        dtype = self.spark.createDataFrame([], ddl).schema[column].dataType
+        self.rewrite(name, lambda df: df.withColumn(column, F.lit(value).cast(dtype)))
