@@ -137,7 +137,7 @@ def not_in_dimension(candidates: DataFrame, dimension: DataFrame) -> DataFrame:
 
     Every candidate passes when the dimension is empty; otherwise a NULL
     candidate never passes, and a NULL in the dimension removes every
-    candidate.  Only a one-row summary of the dimension reaches the driver;
+    candidate.  Only a one-row summary of the dimension reaches Spark's driver;
     the membership test itself is an anti join.
     """
     summary = dimension.agg(
