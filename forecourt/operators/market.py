@@ -123,3 +123,23 @@ def approx_distinct_postcodes(prices: DataFrame, lg_k: int = HLL_LG_K) -> DataFr
         F.hll_sketch_estimate(F.hll_sketch_agg("postcode", lg_k)).alias("approx_postcodes"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+def cheapest_brand_by_region(enriched: DataFrame) -> DataFrame:
+    """Per day, region and grade: the brand (trimmed, upper-cased) with the lowest average price.
+
+    Ties go to the smaller brand key; averages are compared rounded to nine
+    decimals, so equal averages reached by different summation orders still
+    tie.  n_brands counts the brands compared.  Averages are formed per
+    brand first, so the choice runs over one row per brand.
+    """
+    keyed = enriched.filter(F.col("region").isNotNull()).withColumn(
+        "brand", brand_key("brand")).filter(F.col("brand").isNotNull())
+    p = counted_prices(keyed, ["Dateofoccurance", "region", "brand"])
+    per_brand = p.groupBy("Dateofoccurance", "region", "grade", "brand").agg(
+        F.avg("price").alias("avg_price"))
+    return per_brand.groupBy("Dateofoccurance", "region", "grade").agg(
+        F.min(F.struct(F.round("avg_price", 9).alias("_key"), "brand", "avg_price")).alias("_best"),
+        F.count(F.lit(1)).alias("n_brands"),
+    ).select("Dateofoccurance", "region", "grade", F.col("_best.brand").alias("brand"),
+             F.col("_best.avg_price").alias("avg_price"), "n_brands")

@@ -207,3 +207,33 @@ def stale_prices(snapshots: DataFrame, min_days: int = 14) -> DataFrame:
         *STATION, F.col("_last.Dateofoccurance").alias("last_date"),
         F.col("_last.B7").alias("price"), F.col("days_unchanged").cast("int"),
     )
+
+
+def openings_closings(snapshots: DataFrame) -> DataFrame:
+    """Per feed and loaded day: stations reporting, stations opening and stations closing.
+
+    A station opens on its first reporting day unless that is the feed's
+    first loaded day, and closes on its last reporting day unless that is
+    the feed's last loaded day.  Counted from one row per station (its first
+    and last day) and one row per station and day, so no feed-day is ever
+    gathered into one task.
+    """
+    days = snapshots.filter(F.col("site_id").isNotNull()).select(
+        *STATION, "Dateofoccurance").distinct()
+    span = days.groupBy(*STATION).agg(F.min("Dateofoccurance").alias("_first"),
+                                      F.max("Dateofoccurance").alias("_last"))
+    feed_span = span.groupBy("feed").agg(F.min("_first").alias("_feed_first"),
+                                         F.max("_last").alias("_feed_last"))
+    s = span.join(feed_span, "feed")
+    opened = s.filter(F.col("_first") > F.col("_feed_first")).groupBy(
+        "feed", F.col("_first").alias("day")).agg(F.count(F.lit(1)).alias("n_opened"))
+    closed = s.filter(F.col("_last") < F.col("_feed_last")).groupBy(
+        "feed", F.col("_last").alias("day")).agg(F.count(F.lit(1)).alias("n_closed"))
+    reporting = days.groupBy("feed", F.col("Dateofoccurance").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_stations"))
+    return (
+        reporting.join(opened, ["feed", "day"], "left").join(closed, ["feed", "day"], "left")
+        .select("feed", "day", "n_stations",
+                F.coalesce("n_opened", F.lit(0)).alias("n_opened"),
+                F.coalesce("n_closed", F.lit(0)).alias("n_closed"))
+    )

@@ -569,3 +569,29 @@ c AS (SELECT DISTINCT * FROM day)
 SELECT c.* FROM c LEFT JOIN postcode_directory d ON d.postcode = c.postcode
 WHERE c.postcode IS NULL OR d.admin_district IS NOT NULL
 """
+
+STATION_OPENINGS_CLOSINGS = """
+WITH d AS (SELECT DISTINCT feed, site_id, Dateofoccurance AS day FROM price_snapshots WHERE site_id IS NOT NULL),
+s AS (SELECT feed, site_id, min(day) AS first_day, max(day) AS last_day FROM d GROUP BY ALL),
+f AS (SELECT feed, min(first_day) AS feed_first, max(last_day) AS feed_last FROM s GROUP BY feed)
+SELECT r.feed, r.day, CAST(count(*) AS BIGINT) AS n_stations,
+       CAST((SELECT count(*) FROM s JOIN f USING (feed)
+             WHERE s.feed = r.feed AND s.first_day = r.day AND s.first_day > f.feed_first) AS BIGINT) AS n_opened,
+       CAST((SELECT count(*) FROM s JOIN f USING (feed)
+             WHERE s.feed = r.feed AND s.last_day = r.day AND s.last_day < f.feed_last) AS BIGINT) AS n_closed
+FROM d r GROUP BY r.feed, r.day
+"""
+
+CHEAPEST_BRAND_BY_REGION_DAY = rf"""
+WITH e AS (
+  SELECT Dateofoccurance, region, upper(regexp_replace(brand,
+    '^[\t\n\x0B\f\r\p{{Z}}\x{{85}}\x{{1C}}-\x{{1F}}]+|[\t\n\x0B\f\r\p{{Z}}\x{{85}}\x{{1C}}-\x{{1F}}]+$', '', 'g')) AS brand,
+    B7, E5, SDV, E10
+  FROM ({ENRICHED}) x WHERE region IS NOT NULL),
+g AS (SELECT * FROM ({_grades("SELECT * FROM e WHERE brand IS NOT NULL AND brand <> ''",
+                              "Dateofoccurance, region, brand")}) y),
+b AS (SELECT Dateofoccurance, region, grade, brand, avg(price) AS avg_price FROM g GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY Dateofoccurance, region, grade ORDER BY round(avg_price, 9), brand) AS rn,
+             count(*) OVER (PARTITION BY Dateofoccurance, region, grade) AS n_brands FROM b)
+SELECT Dateofoccurance, region, grade, brand, avg_price, CAST(n_brands AS BIGINT) AS n_brands FROM r WHERE rn = 1
+"""

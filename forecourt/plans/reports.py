@@ -56,3 +56,8 @@ def approx_price_quantiles_by_day(spark: SparkSession, data_dir: str) -> DataFra
 def approx_distinct_postcodes_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct raw postcodes per load date, with exact row counts."""
     return market.approx_distinct_postcodes(tables.price_snapshots(spark, data_dir))
+
+
+def cheapest_brand_by_region_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brand with the lowest average plausible price per day, region and grade."""
+    return market.cheapest_brand_by_region(enriched(spark, data_dir))

@@ -47,3 +47,8 @@ def station_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.create_if_absent("station_history")
     wh.overwrite("station_history", stations.station_history(tables.price_snapshots(spark, data_dir)))
     return wh.read("station_history")
+
+
+def station_openings_closings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations reporting, opening and closing per feed and loaded day."""
+    return stations.openings_closings(tables.price_snapshots(spark, data_dir))
