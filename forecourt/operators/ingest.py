@@ -7,7 +7,7 @@ handful of rows).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import json_number
@@ -70,15 +70,19 @@ def first_accepted(docs: DataFrame) -> DataFrame:
     """Per (source_url, run_date), the accepted fetch with the earliest fetched_at.
 
     Ties go to the smaller fetch_id.  A later fetch of the same document, or
-    an earlier one that was not accepted, does not count.
+    an earlier one that was not accepted, does not count.  Only the narrow
+    (document, time, id) columns are aggregated to find the winners; the
+    parsed documents are then kept by a semi join on fetch_id, which
+    adaptive execution broadcasts once it sees how few winners there are,
+    so document bodies are never shuffled.
     """
-    w = Window.partitionBy("source_url", "run_date").orderBy("fetched_at", "fetch_id")
-    return (
+    winners = (
         docs.filter("accepted")
-        .withColumn("_rank", F.row_number().over(w))
-        .filter("_rank = 1")
-        .drop("_rank")
+        .groupBy("source_url", "run_date")
+        .agg(F.min(F.struct("fetched_at", "fetch_id")).alias("_w"))
+        .select(F.col("_w.fetch_id").alias("fetch_id"))
     )
+    return docs.filter("accepted").join(winners, "fetch_id", "left_semi")
 
 
 def station_rows(used_docs: DataFrame, feeds: DataFrame) -> DataFrame:
