@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.numbers import json_number
-from forecourt.schema import FEED_SNAPSHOT_COLUMNS, SNAPSHOT_COLUMNS
+from forecourt.schema import FEED_SNAPSHOT_COLUMNS
 
 
 def explode_stations(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -135,5 +135,5 @@ def snapshot_rows(rows: DataFrame) -> DataFrame:
 __all__ = [
     "explode_stations", "flatten_station", "with_feed_settings", "allowed_brand",
     "first_accepted", "station_rows", "skip_loaded_feed_days", "dedup_stations",
-    "snapshot_rows", "SNAPSHOT_COLUMNS",
+    "snapshot_rows",
 ]

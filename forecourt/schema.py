@@ -47,6 +47,5 @@ FEED_DOCUMENT_DDL = (
 
 # The part of a postcode lookup response that is read.
 LOOKUP_RESPONSE_DDL = (
-    "struct<status:string,result:struct<postcode:string,admin_district:string,"
-    "region:string,country:string>>"
+    "struct<result:struct<postcode:string,admin_district:string,region:string,country:string>>"
 )
