@@ -141,7 +141,8 @@ def replay_incremental(prices: DataFrame, gazetteer: DataFrame) -> DataFrame:
     dimension is empty, that is up to and including the first date on which
     any postcode resolves.
     """
-    pairs = prices.select(F.col("postcode").alias("Postcode"), "Dateofoccurance").distinct()
+    pairs = cut_lineage(
+        prices.select(F.col("postcode").alias("Postcode"), "Dateofoccurance").distinct())
     keys = pairs.select("Postcode").distinct()
     looked = cut_lineage(geo.lookup_postcodes(keys, gazetteer))
     dated = pairs.join(looked.filter(F.col("Postcode").isNotNull()), "Postcode", "inner")

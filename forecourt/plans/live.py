@@ -18,9 +18,16 @@ from forecourt.sources.http import Transport, fetch_all
 
 
 def fetch_feeds(documents: DataFrame, run_date=None, transport: Transport | None = None,
-                **options) -> DataFrame:
-    """Fetch feed documents (``feed``, ``source_url``) as fetch-log rows for ``run_date``."""
+                loaded: DataFrame | None = None, **options) -> DataFrame:
+    """Fetch feed documents (``feed``, ``source_url``) as fetch-log rows for ``run_date``.
+
+    Feeds that ``loaded`` (stored snapshot rows: feed, Dateofoccurance)
+    already holds for the run date are not fetched at all.
+    """
     day = F.current_date() if run_date is None else F.lit(run_date).cast("date")
+    if loaded is not None:
+        done = loaded.filter(F.col("Dateofoccurance") == day).select("feed").distinct()
+        documents = documents.join(done, "feed", "left_anti")
     got = fetch_all(documents.select("feed", F.col("source_url").alias("url")),
                     transport=transport, **options)
     return got.select(
@@ -44,9 +51,10 @@ def lookup_postcodes_live(keys: DataFrame, base: str = LOOKUP_BASE,
 
 
 def feed_fetch_live(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetch every registered retailer's feed document from its address, on executors."""
+    """Fetch today's feed document of every registered retailer not yet loaded today, on executors."""
     feeds = tables.retailer_feeds(spark, data_dir).select("feed", "source_url")
-    return fetch_feeds(feeds, attempts=2, backoff=0.2, timeout=5.0)
+    return fetch_feeds(feeds, loaded=tables.price_snapshots(spark, data_dir),
+                       attempts=2, backoff=0.2, timeout=5.0)
 
 
 def postcode_lookup_live(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,3 +25,19 @@ def test_one_request_per_key_and_bounded_retries(spark):
     assert rows == {"ZZ1 1AA": 200, "ZZ2 BUSY": 503, "ZZ3 GONE": 404, "ZZ4 4DD": 200}
     # Three keys answered at once, the busy one tried three times.
     assert calls.value == 3 + 3
+
+
+def test_feeds_loaded_for_the_day_are_not_fetched(spark):
+    import datetime as dt
+
+    from forecourt.plans.live import fetch_feeds
+
+    feeds = spark.createDataFrame([("alpha", "https://alpha.invalid/"), ("beta", "https://beta.invalid/")],
+                                  "feed string, source_url string")
+    day = dt.date(2024, 3, 1)
+    loaded = spark.createDataFrame([("alpha", day)], "feed string, Dateofoccurance date")
+    calls = spark.sparkContext.accumulator(0)
+    got = fetch_feeds(feeds, run_date=day, transport=fake_service, loaded=loaded,
+                      attempts=1, max_parallel=2, counter=calls).collect()
+    assert [(r["feed"], r["status"], r["run_date"]) for r in got] == [("beta", 200, day)]
+    assert calls.value == 1
