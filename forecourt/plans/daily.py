@@ -51,6 +51,15 @@ def run_day(wh: Warehouse, run_date: _dt.date | str, fetches: DataFrame, feeds:
     return history.day_rows(wh.read("prices"), d)
 
 
+def run_days(wh: Warehouse, run_dates: list, fetches: DataFrame, feeds: DataFrame,
+             gazetteer: DataFrame, prior: DataFrame | None = None) -> DataFrame:
+    """Run the daily job for each date in order; return the consolidated rows of those dates."""
+    days = sorted(as_date(d) for d in run_dates)
+    for d in days:
+        run_day(wh, d, fetches, feeds, gazetteer, prior=prior)
+    return wh.read("prices").filter(F.col("Dateofoccurance").isin(days))
+
+
 DAILY_RUN_DATE = "2024-12-20"
 
 
@@ -63,3 +72,19 @@ def daily_run(spark: SparkSession, data_dir: str, run_date: str = DAILY_RUN_DATE
         directory_lookup(tables.postcode_directory(spark, data_dir)),
         prior=tables.price_snapshots(spark, data_dir),
     )
+
+
+def daily_run_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job for every run date of the fetch log, in date order, on one warehouse.
+
+    Returns the consolidated rows of those dates after the last run.
+    """
+    fetches = tables.feed_fetches(spark, data_dir)
+    # One value per calendar day of the fetch log.
+    dates = [r[0] for r in fetches.select("run_date").distinct().collect()]
+    wh = Warehouse.fresh(spark, "daily-range")
+    return run_days(
+        wh, dates, fetches, tables.retailer_feeds(spark, data_dir),
+        directory_lookup(tables.postcode_directory(spark, data_dir)),
+        prior=tables.price_snapshots(spark, data_dir),
+    )

@@ -41,18 +41,21 @@ def quarantine(docs: DataFrame) -> DataFrame:
 
 
 def rows_to_load(docs: DataFrame, feeds: DataFrame, stored: DataFrame | None = None,
-                 prior: DataFrame | None = None, dedup: bool = False) -> DataFrame:
+                 prior: DataFrame | None = None, dedup: bool = False,
+                 days: list[_dt.date] | None = None) -> DataFrame:
     """Snapshot rows of the parsed documents not yet loaded, with their provenance.
 
     ``docs``: output of ``parse_documents``.  ``stored``: rows of the
     snapshot store (feed, Dateofoccurance, source_url); ``prior``: snapshot
     rows kept elsewhere (feed, Dateofoccurance).  Feed-days stored without a
-    source document block a load.
+    source document block a load.  ``days``: the run dates of ``docs`` when
+    the caller knows them.
     """
     used = ops.first_accepted(docs)
     if prior is not None or stored is not None:
-        # Only the run dates of these documents can be blocked: at most one per calendar day.
-        days = [r[0] for r in docs.select("run_date").distinct().collect()]
+        if days is None:
+            # Only the run dates of these documents can be blocked: at most one per calendar day.
+            days = [r[0] for r in docs.select("run_date").distinct().collect()]
         if prior is not None:
             prior = prior.filter(F.col("Dateofoccurance").isin(days))
         if stored is not None:
@@ -96,7 +99,8 @@ def ingest_documents(wh: Warehouse, fetches: DataFrame, feeds: DataFrame,
     load_id = uuid.uuid4().hex
     # Parsed once, used by both writes; lost blocks are recomputed from the fetch log.
     docs = parse_documents(spread_documents(fetches)).persist(StorageLevel.MEMORY_AND_DISK)
-    rows = rows_to_load(docs, feeds, stored, prior, dedup).withColumn("load_id", F.lit(load_id))
+    days = None if run_date is None else [as_date(run_date)]
+    rows = rows_to_load(docs, feeds, stored, prior, dedup, days).withColumn("load_id", F.lit(load_id))
     wh.append("snapshots", rows)
 
     bad = quarantine(docs)

@@ -595,3 +595,15 @@ r AS (SELECT *, row_number() OVER (PARTITION BY Dateofoccurance, region, grade O
              count(*) OVER (PARTITION BY Dateofoccurance, region, grade) AS n_brands FROM b)
 SELECT Dateofoccurance, region, grade, brand, avg_price, CAST(n_brands AS BIGINT) AS n_brands FROM r WHERE rn = 1
 """
+
+DAILY_RUN_RANGE = f"""
+WITH day AS (
+  SELECT {_SNAPSHOT_COLS} FROM price_snapshots
+  WHERE Dateofoccurance IN (SELECT run_date FROM feed_fetches)
+  UNION ALL
+  SELECT site_id, brand, address, postcode, latitude, longitude, B7, E5, SDV, E10, Dateofoccurance
+  FROM ({INGEST_ALL_FETCHES}) i),
+c AS (SELECT DISTINCT * FROM day)
+SELECT c.* FROM c LEFT JOIN postcode_directory d ON d.postcode = c.postcode
+WHERE c.postcode IS NULL OR d.admin_district IS NOT NULL
+"""
