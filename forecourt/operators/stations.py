@@ -218,8 +218,7 @@ def openings_closings(snapshots: DataFrame) -> DataFrame:
     and last day) and one row per station and day, so no feed-day is ever
     gathered into one task.
     """
-    days = snapshots.filter(F.col("site_id").isNotNull()).select(
-        *STATION, "Dateofoccurance").distinct()
+    days = by_station(snapshots).select(*STATION, "Dateofoccurance").distinct()
     span = days.groupBy(*STATION).agg(F.min("Dateofoccurance").alias("_first"),
                                       F.max("Dateofoccurance").alias("_last"))
     feed_span = span.groupBy("feed").agg(F.min("_first").alias("_feed_first"),
