@@ -108,3 +108,24 @@ def spread_documents(fetches: DataFrame) -> DataFrame:
     if fetches.rdd.getNumPartitions() >= cores:
         return fetches
     return fetches.repartition(cores)
+
+
+def read_landed_documents(spark, path: str, feed: str, run_date) -> DataFrame:
+    """Feed documents landed as files (one document per file) as fetch-log rows.
+
+    Each file is read whole, so pretty-printed documents keep their shape;
+    ``source_url`` is the file's path and ``fetched_at`` its modification time.
+    The rows can go straight into ``parse_documents`` and the ingest jobs.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        "value", F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"))
+    return files.select(
+        F.xxhash64("file_path", "fetched_at").alias("fetch_id"),
+        F.lit(feed).alias("feed"),
+        F.col("file_path").alias("source_url"),
+        F.lit(run_date).cast("date").alias("run_date"),
+        "fetched_at",
+        F.lit(200).alias("status"),
+        F.col("value").alias("body"),
+    )

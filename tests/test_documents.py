@@ -100,3 +100,21 @@ def test_first_accepted_fetch_wins(spark):
     ]
     used = ops.first_accepted(parse_documents(fx.fetches(spark, rows))).collect()
     assert [r["fetch_id"] for r in used] == [4]
+
+
+def test_landed_files_read_whole(spark, tmp_path):
+    from forecourt.sources.documents import read_landed_documents
+
+    doc = {"last_updated": "01/03/2024 05:00:00", "stations": [fx.A1, {"site_id": "X", "postcode": None}]}
+    (tmp_path / "one.json").write_text(json.dumps(doc))
+    (tmp_path / "pretty.json").write_text(json.dumps(doc, indent=2))
+    landed = read_landed_documents(spark, str(tmp_path / "*.json"), "alpha", fx.DAY1)
+    docs = parse_documents(landed).collect()
+    assert len(docs) == 2 and all(d["accepted"] and d["n_stations"] == 2 for d in docs)
+    flat = ops.flatten_station(ops.explode_stations(parse_documents(landed), ["source_url"]),
+                               ["source_url", "pos"]).collect()
+    by_file = {}
+    for r in flat:
+        by_file.setdefault(r["source_url"].rsplit("/", 1)[-1], []).append(
+            tuple(v for k, v in r.asDict().items() if k != "source_url"))
+    assert sorted(by_file["one.json"]) == sorted(by_file["pretty.json"])
