@@ -236,3 +236,26 @@ def openings_closings(snapshots: DataFrame) -> DataFrame:
                 F.coalesce("n_opened", F.lit(0)).alias("n_opened"),
                 F.coalesce("n_closed", F.lit(0)).alias("n_closed"))
     )
+
+
+def price_index(snapshots: DataFrame, base: float = 100.0) -> DataFrame:
+    """A chained daily price index per grade, starting at ``base``.
+
+    For each station and grade, a day's relative is its daily price over
+    the daily price of its previous priced day.  The index moves each day by
+    the geometric mean of that day's relatives, so only stations priced on
+    both days count and stations opening or closing do not move it.
+    Relatives are averaged per grade and day before the running product, so
+    the window runs over one row per calendar day.
+    """
+    p = grade_rows(station_days(snapshots))
+    rel = F.when(F.col("prev_price").isNotNull(), F.log(F.col("price") / F.col("prev_price")))
+    per_day = p.groupBy("grade", "Dateofoccurance").agg(
+        F.avg(rel).alias("_lr"), F.count(rel).alias("n_relatives"),
+        F.count(F.lit(1)).alias("n_stations"))
+    running = Window.partitionBy("grade").orderBy("Dateofoccurance").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return per_day.select(
+        "grade", "Dateofoccurance",
+        (F.lit(base) * F.exp(F.sum(F.coalesce("_lr", F.lit(0.0))).over(running))).alias("price_index"),
+        "n_relatives", "n_stations")

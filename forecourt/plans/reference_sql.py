@@ -607,3 +607,16 @@ c AS (SELECT DISTINCT * FROM day)
 SELECT c.* FROM c LEFT JOIN postcode_directory d ON d.postcode = c.postcode
 WHERE c.postcode IS NULL OR d.admin_district IS NOT NULL
 """
+
+PRICE_INDEX_BY_GRADE = f"""
+WITH d AS ({_STATION_DAILY_LAGGED}),
+g AS (SELECT grade, Dateofoccurance,
+             avg(CASE WHEN prev_price IS NOT NULL THEN ln(price / prev_price) END) AS lr,
+             count(prev_price) AS n_relatives, count(*) AS n_stations
+      FROM d GROUP BY grade, Dateofoccurance)
+SELECT grade, Dateofoccurance,
+       100 * exp(sum(coalesce(lr, 0)) OVER (PARTITION BY grade ORDER BY Dateofoccurance
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS price_index,
+       CAST(n_relatives AS BIGINT) AS n_relatives, CAST(n_stations AS BIGINT) AS n_stations
+FROM g
+"""

@@ -52,3 +52,8 @@ def station_history_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_openings_closings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations reporting, opening and closing per feed and loaded day."""
     return stations.openings_closings(tables.price_snapshots(spark, data_dir))
+
+
+def price_index_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chained daily price index per grade from station-level day-to-day relatives."""
+    return stations.price_index(tables.price_snapshots(spark, data_dir))

@@ -64,3 +64,21 @@ def test_history_versions_and_stale_runs(spark):
     changes = sorted((r["Dateofoccurance"].day, r["prev_price"], r["price"])
                      for r in stations.price_changes(df).collect())
     assert changes == [(5, 150.0, 151.0), (6, 151.0, 152.0)]
+
+
+def test_price_index_ignores_openings(spark):
+    import math
+
+    d1, d2, d3 = dt.date(2024, 1, 1), dt.date(2024, 1, 2), dt.date(2024, 1, 4)
+    # Made-up stations: S1 rises 10 %, S2 stays, S3 opens on day 2 at a high price.
+    rows = [("f", "S1", d1, 100.0), ("f", "S2", d1, 100.0), ("f", "S1", d2, 110.0),
+            ("f", "S2", d2, 100.0), ("f", "S3", d2, 200.0), ("f", "S3", d3, 100.0)]
+    df = spark.createDataFrame(
+        [(f, s, "B", "a", "p", None, None, price, None, None, None, day) for f, s, day, price in rows],
+        "feed string, site_id string, brand string, address string, postcode string, latitude double, "
+        "longitude double, B7 double, E5 double, SDV double, E10 double, Dateofoccurance date")
+    got = {r["Dateofoccurance"]: (r["price_index"], r["n_relatives"], r["n_stations"])
+           for r in stations.price_index(df).collect()}
+    assert got[d1] == (100.0, 0, 2)
+    assert math.isclose(got[d2][0], 100 * math.sqrt(1.1)) and got[d2][1:] == (2, 3)
+    assert math.isclose(got[d3][0], 100 * math.sqrt(1.1) * 0.5) and got[d3][1:] == (1, 1)
