@@ -99,7 +99,11 @@ def ingest_documents(wh: Warehouse, fetches: DataFrame, feeds: DataFrame,
     load_id = uuid.uuid4().hex
     # Parsed once, used by both writes; lost blocks are recomputed from the fetch log.
     docs = parse_documents(spread_documents(fetches)).persist(StorageLevel.MEMORY_AND_DISK)
-    days = None if run_date is None else [as_date(run_date)]
+    if run_date is not None:
+        days = [as_date(run_date)]
+    else:
+        # The batch's run dates: at most one per calendar day.
+        days = [r[0] for r in docs.select("run_date").distinct().collect()]
     rows = rows_to_load(docs, feeds, stored, prior, dedup, days).withColumn("load_id", F.lit(load_id))
     wh.append("snapshots", rows)
 
@@ -113,9 +117,9 @@ def ingest_documents(wh: Warehouse, fetches: DataFrame, feeds: DataFrame,
     else:
         wh.overwrite("feed_quarantine", bad)
     docs.unpersist()
-    loaded = wh.read("snapshots").filter(F.col("load_id") == load_id)
-    if run_date is not None:
-        loaded = loaded.filter(F.col("Dateofoccurance") == F.lit(as_date(run_date)))
+    # Only the batch's dates can hold its rows: partition pruning skips the rest.
+    loaded = wh.read("snapshots").filter(
+        F.col("Dateofoccurance").isin(days) & (F.col("load_id") == load_id))
     return loaded.select(*FEED_SNAPSHOT_COLUMNS)
 
 
