@@ -620,3 +620,8 @@ SELECT grade, Dateofoccurance,
        CAST(n_relatives AS BIGINT) AS n_relatives, CAST(n_stations AS BIGINT) AS n_stations
 FROM g
 """
+
+LOOKUP_URL = """
+SELECT DISTINCT postcode AS Postcode, 'https://postcodes.invalid/postcodes/' || url_encode(postcode) AS url
+FROM price_snapshots WHERE postcode IS NOT NULL
+"""
