@@ -625,3 +625,18 @@ LOOKUP_URL = """
 SELECT DISTINCT postcode AS Postcode, 'https://postcodes.invalid/postcodes/' || url_encode(postcode) AS url
 FROM price_snapshots WHERE postcode IS NOT NULL
 """
+
+# Per (postcode, day): a candidate when NOT IN the dimension built from earlier days.
+ENRICH_INCREMENTAL_REPLAY = """
+WITH pairs AS (SELECT DISTINCT postcode, Dateofoccurance AS d FROM price_snapshots),
+geo AS (SELECT p.postcode, p.d, g.admin_district AS City, g.country, g.region
+        FROM pairs p LEFT JOIN postcode_directory g ON g.postcode = p.postcode),
+joined AS (SELECT postcode, min(d) AS d0 FROM geo WHERE City IS NOT NULL GROUP BY postcode),
+cand AS (
+  SELECT geo.* FROM geo
+  WHERE CASE WHEN NOT EXISTS (SELECT 1 FROM joined j WHERE j.d0 < geo.d) THEN TRUE
+             ELSE geo.postcode NOT IN (SELECT j.postcode FROM joined j WHERE j.d0 < geo.d) END)
+SELECT CASE WHEN City IS NOT NULL THEN 'resolved' ELSE 'rejected' END AS outcome,
+       postcode AS Postcode, City, country, region, d AS dateofevent
+FROM cand
+"""
