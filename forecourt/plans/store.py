@@ -6,9 +6,13 @@ one.  There is no transactional table format, so:
 * a daily load appends new files (``append``);
 * rebuilding one date overwrites only that date's folder (``replace_partition``),
   which also empties the date when the new rows are none;
-* rewriting a whole table (purge, backfill) first writes the new rows as a
-  staging table in the shared checkpoint folder, then overwrites the table
-  from it, and removes the staging table after success (``rewrite``).
+* changing some dates of a table in place (the purge) uses a dynamic
+  partition overwrite, which stages the new files and swaps each date's
+  folder at commit;
+* rewriting a whole table from itself (backfill, gazetteer upkeep) first
+  writes the new rows as a staging table in the shared checkpoint folder,
+  then overwrites the table from it, and removes the staging table after
+  success (``rewrite``).
 
 Staging data and stream checkpoints go below ``spark.checkpoint.dir``, which
 the cluster names; jobs read it from the session.
