@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from forecourt.functions.prices import counted_prices
 from forecourt.functions.text import brand_key
 
-# Rank accuracy of the approximate quantiles: rank error is at most n / accuracy.
-QUANTILE_ACCURACY = 10_000
+# Rank accuracy of the approximate quantiles: rank error is at most n / accuracy
+# (0.1 % of a group), with a sketch a tenth the size of the default one.
+QUANTILE_ACCURACY = 1_000
 
 # log2 of the HLL sketch's register count; relative standard error ~ 1.04 / 2**(k/2).
 HLL_LG_K = 14
