@@ -15,4 +15,3 @@ Subpackages:
 * ``streaming`` - Structured Streaming versions of the incremental jobs.
 """
 
-__all__ = ["schema"]
