@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 TOKENIZER = "word_bpe_49k.json"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 GROUP = 25_000
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
 
 
 class WordTokenizer:
@@ -53,11 +53,25 @@ class WordTokenizer:
         except KeyError:
             if len(known) > _CACHED_WORDS:
                 known.clear()
-            new = [w for w in set(words) if w not in known]
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+            self._learn({w for w in words if w not in known})
             return b"".join([known[w] for w in words])
 
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words; those that differ by capitals or a final stop or comma share the work."""
+        known, parts = self.known, {}
+        for word in words:
+            plain, mark = word, ""
+            if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+                plain, mark = word[:-1], word[-1]
+            if plain and max(plain) < "\u0180":
+                plain = plain.lower()
+            parts[word] = plain, mark
+        new = [p for p in {p for pair in parts.values() for p in pair} if p not in known]
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            known[word] = np.array(found.ids, "<u4").tobytes()
+        for word, (plain, mark) in parts.items():
+            known[word] = known[plain] + known[mark]
+
 
 @lru_cache(1)
 def word_tokenizer(path: str) -> WordTokenizer:
