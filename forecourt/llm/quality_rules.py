@@ -18,14 +18,14 @@ WINDOW = 5
 GAP = r"[\x20\x09-\x0D]+"
 
 #: Rule names in the order of their bits, with the condition under which a document fails.
-RULES: dict[str, Column] = {
-    "few_words": F.expr("n_words < 10"),
-    "repeated_words": F.expr("100 * n_repeat_words > 20 * n_words"),
-    "symbols": F.expr("10 * n_symbols > n_words"),
-    "capitals": F.expr("10 * n_capitals > 3 * word_chars"),
-    "digits": F.expr("10 * n_digits > 2 * word_chars"),
-    "duplicate_lines": F.expr("10 * n_dup_lines > 3 * n_lines"),
-    "word_length": F.expr("word_chars > 15 * n_words"),
+RULES: dict[str, str] = {
+    "few_words": "n_words < 10",
+    "repeated_words": "100 * n_repeat_words > 20 * n_words",
+    "symbols": "10 * n_symbols > n_words",
+    "capitals": "10 * n_capitals > 3 * word_chars",
+    "digits": "10 * n_digits > 2 * word_chars",
+    "duplicate_lines": "10 * n_dup_lines > 3 * n_lines",
+    "word_length": "word_chars > 15 * n_words",
 }
 
 #: Rule sets by version; a document is kept when it fails none of them.
@@ -97,7 +97,7 @@ def quality_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.col("n_digits").cast("long"),
         F.col("l.n").cast("long").alias("n_lines"),
     )
-    bits = [F.when(fails, F.lit(1 << k)).otherwise(0) for k, fails in enumerate(RULES.values())]
+    bits = [F.when(F.expr(fails), F.lit(1 << k)).otherwise(0) for k, fails in enumerate(RULES.values())]
     return measured.withColumn("failures", sum(bits[1:], bits[0]).cast("long"))
 
 
