@@ -12,13 +12,24 @@ WHITE_SPACE = r"[\s\p{Z}\u0085\u001C-\u001F]"
 # A UK-style postcode written canonically: outward code (one or two letters,
 # a digit, an optional letter or digit), one ASCII space, inward code (a digit
 # and two letters).
-CANONICAL_POSTCODE = r"^[A-Z]{1,2}[0-9][A-Z0-9]? [0-9][A-Z]{2}$"
+CANONICAL_POSTCODE = r"^[A-Z]{1,2}[0-9][A-Z0-9]? [0-9][A-Z]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def complete_json(body: Column | str) -> Column:
+    """True when the text is exactly one JSON value with nothing before or after it but white space.
+
+    The text becomes the first of two array elements, so a second value, text
+    after the end, a missing end, single quotes and bare NaN are all told apart.
+    """
+    pair = F.concat(F.lit("["), _col(body), F.lit(",null]"))
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    return F.coalesce(F.size(F.from_json(pair, "array<string>", options)) == 2, F.lit(False))
+
+
 def postcode_key(postcode: Column | str) -> Column:
     """Postcode with every white space character removed and letters upper-cased.
 

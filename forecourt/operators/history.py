@@ -17,12 +17,10 @@ def consolidate(snapshots: DataFrame) -> DataFrame:
     across feeds; NULL equals NULL.  Rows that differ in any price, text or
     date stay.  The date is part of the key, so one day can be rebuilt alone.
 
-    Snapshot rows are nearly all distinct, so combining them before the
-    shuffle saves little; the rows are hash-partitioned on all eleven
-    columns (no key can be hot) and de-duplicated after that one shuffle.
+    Copies are combined before the shuffle, so a row that repeats very often
+    reaches no task more than once per input partition.
     """
-    rows = snapshots.select(*SNAPSHOT_COLUMNS)
-    return rows.repartition(*SNAPSHOT_COLUMNS).distinct()
+    return snapshots.select(*SNAPSHOT_COLUMNS).distinct()
 
 
 def day_rows(df: DataFrame, day: _dt.date | str, column: str = "Dateofoccurance") -> DataFrame:

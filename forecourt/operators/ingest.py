@@ -50,11 +50,10 @@ def flatten_station(rows: DataFrame, keep: list[str]) -> DataFrame:
 def with_feed_settings(rows: DataFrame, feeds: DataFrame) -> DataFrame:
     """Attach each feed's ``brand_allow`` and ``coords_as_text`` by feed code.
 
-    The registry has one row per retailer and does not grow with the data,
-    so it is broadcast.
+    The registry has one row per retailer and does not grow with the data.
     """
     settings = feeds.select("feed", "brand_allow", "coords_as_text")
-    return rows.join(F.broadcast(settings), "feed", "left")
+    return rows.join(settings, "feed", "left")
 
 
 def allowed_brand(brand_allow: str = "brand_allow", brand: str = "brand"):

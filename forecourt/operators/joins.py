@@ -1,29 +1,9 @@
-"""Joining a large table with a lookup table keyed uniquely.
-
-A lookup side is broadcast only after its row count has been checked
-against a bound; beyond the bound the join is a shuffle join, and adaptive
-query execution splits partitions of hot keys (skew join).
-"""
+"""Join keys for large tables whose key is often NULL."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Lookup rows that may be broadcast.  A postcode-to-geography row is under
-# 100 bytes, so this keeps a broadcast below roughly 50 MB.
-MAX_BROADCAST_ROWS = 500_000
-
-
-def bounded_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``small`` marked for broadcast if it has at most ``max_rows`` rows, else unchanged.
-
-    The check reads at most ``max_rows + 1`` rows of ``small``; call it on a
-    stored table or a cheap projection of one, not on a costly derivation.
-    """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
-
 
 def spread_null_key(key: str, *row_cols: str):
     """A join key that never sends NULL keys to one task.

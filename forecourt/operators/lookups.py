@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.text import postcode_key
+from forecourt.functions.text import complete_json, postcode_key
 from forecourt.schema import LOOKUP_RESPONSE_DDL
 
 _DECISION = ["requested_at", "lookup_id", "status", "City", "country", "region", "canonical"]
@@ -24,7 +24,7 @@ def extract_responses(lookups: DataFrame) -> DataFrame:
     All four are NULL unless status is 200 and the body is a JSON object
     whose ``result`` is an object; keys are case-sensitive.
     """
-    body = F.when(F.col("status") == 200, F.from_json("body", LOOKUP_RESPONSE_DDL))
+    body = F.when((F.col("status") == 200) & complete_json("body"), F.from_json("body", LOOKUP_RESPONSE_DDL))
     r = F.col("_b.result")
     return lookups.withColumn("_b", body).select(
         *lookups.columns,

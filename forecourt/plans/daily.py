@@ -4,10 +4,12 @@
 2. Rebuild that date of the consolidated history from its snapshot rows.
 3. Enrich the date's new postcodes and append them to the dimension or the
    reject table.
-4. Remove that date's prices whose postcode is a stored reject.
+4. Remove the prices of every date whose postcode is a stored reject, also
+   those a later day's lookup rejected.
 
-Each step reads only the run date's partitions, so the daily cost follows
-the size of one day, not of the history.  When the warehouse has no postcode
+The first three steps read only the run date's partitions.  The purge reads
+postcodes and dates of the stored prices and rewrites only dates that hold a
+reject.  When the warehouse has no postcode
 tables yet, the first run builds them with a full enrichment over the
 postcodes of the stored history before the daily steps.
 """
@@ -47,7 +49,7 @@ def run_day(wh: Warehouse, run_date: _dt.date | str, fetches: DataFrame, feeds:
     if prior is not None:
         day_rows = history.day_rows(prior, d).unionByName(day_rows)
     rebuild_price_day(wh, day_rows, d)
-    enrich_incremental(wh, gazetteer, d, purge_dates=[d])
+    enrich_incremental(wh, gazetteer, d)
     return history.day_rows(wh.read("prices"), d)
 
 

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import as_date
 from forecourt.operators import geography as geo
 from forecourt.operators import history
-from forecourt.operators.joins import bounded_broadcast
 from forecourt.plans.store import cut_lineage, for_write
 from forecourt.plans.warehouse import Warehouse
 from forecourt.schema import DIMENSION_COLUMNS
@@ -27,8 +26,8 @@ from forecourt.sources import tables
 
 
 def directory_lookup(directory: DataFrame) -> DataFrame:
-    """The postcode directory as a gazetteer, broadcast when its size allows."""
-    return bounded_broadcast(geo.directory_gazetteer(directory))
+    """The postcode directory as a gazetteer; adaptive execution broadcasts it when its bytes allow."""
+    return geo.directory_gazetteer(directory)
 
 
 def purge_prices(wh: Warehouse, dates: list[_dt.date] | None = None) -> list[_dt.date]:

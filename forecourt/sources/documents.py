@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.text import complete_json
 from forecourt.schema import FEED_DOCUMENT_DDL, STATION_DDL
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
@@ -65,9 +66,10 @@ def parse_documents(fetches: DataFrame, body: str = "body", status: str = "statu
     ok = F.col(status) == 200
     doc = F.when(ok, F.from_json(F.col(body), FEED_DOCUMENT_DDL, _JSON_OPTIONS))
     out = fetches.withColumn("_doc", doc)
-    fits = F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull()
+    fits = F.col("_doc").isNotNull() & F.col("_doc._corrupt_record").isNull() & F.col("_complete")
+    out = out.withColumn("_complete", ok & complete_json(body))
     out = out.withColumn("_fits", F.coalesce(fits, F.lit(False)))
-    valid_json = F.col("_fits") | (ok & F.expr(f"try_parse_json({body}) is not null"))
+    valid_json = F.col("_fits") | (F.col("_complete") & F.expr(f"try_parse_json({body}) is not null"))
     out = out.withColumn("_valid", F.coalesce(valid_json, F.lit(False)))
     is_object = F.col("_fits") | (F.col("_valid") & F.col(body).rlike(r"^\s*\{"))
     out = out.withColumn("parsed", F.when(ok, F.coalesce(is_object, F.lit(False))))
@@ -93,7 +95,7 @@ def parse_documents(fetches: DataFrame, body: str = "body", status: str = "statu
     return (
         out.withColumn("reason", reason)
         .withColumn("accepted", F.col("reason").isNull())
-        .drop("_doc", "_fits", "_valid")
+        .drop("_doc", "_complete", "_fits", "_valid")
     )
 
 

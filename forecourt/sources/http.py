@@ -41,6 +41,7 @@ def fetch_all(requests: DataFrame, url_col: str = "url", transport: Transport |
 
     def run(batches):
         import datetime
+        import http.client
         import socket
         import time
         import urllib.error
@@ -57,7 +58,7 @@ def fetch_all(requests: DataFrame, url_col: str = "url", transport: Transport |
             except urllib.error.URLError as e:
                 final = isinstance(e.reason, socket.gaierror)
                 return None, None, ("final " if final else "") + f"{type(e.reason).__name__}: {e.reason}"
-            except (TimeoutError, OSError) as e:
+            except (OSError, ValueError, http.client.HTTPException) as e:
                 return None, None, f"{type(e).__name__}: {e}"
 
         send = transport or standard_transport

@@ -36,15 +36,25 @@ def retailer_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "retailer_feeds")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder, on any file system Spark reads."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(files.getFileStatus(at).isDirectory())
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Read table ``name`` of ``data_dir`` as a stream of newly landed files.
 
-    The table's schema is taken from the files present now; files landing
-    later in the folder under the same name pattern are picked up.
+    The table's schema is taken from the files present now.  A table stored as
+    a folder streams that folder, including files that land there later; one
+    stored as a single file streams by its name.
     """
     folder = data_dir.rstrip("/")
-    schema = read_table(spark, data_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = f"{folder}/{name}.parquet"
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

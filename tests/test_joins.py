@@ -1,20 +1,10 @@
-"""Join helpers: size-checked broadcast and spread NULL keys (generated rows)."""
+"""Join helpers: spread NULL keys (generated rows)."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from forecourt.operators.joins import bounded_broadcast, spread_null_key
-
-
-def _plan(df) -> str:
-    return df._jdf.queryExecution().analyzed().toString()
-
-
-def test_broadcast_only_within_the_bound(spark):
-    small = spark.range(10).withColumnRenamed("id", "k")
-    assert "broadcast" in _plan(bounded_broadcast(small, max_rows=10)).lower()
-    assert "broadcast" not in _plan(bounded_broadcast(small, max_rows=9)).lower()
+from forecourt.operators.joins import spread_null_key
 
 
 def test_null_keys_spread_and_never_match(spark):
