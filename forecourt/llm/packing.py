@@ -24,10 +24,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.plans.store import scratch_path
+
 TOKENIZER = "word_bpe_49k.json"
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 GROUP = 25_000
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 700_000
 
 
 class WordTokenizer:
@@ -83,7 +85,7 @@ def _pieces(batches: Iterable[pa.RecordBatch], path: str, capacity: int, end: in
     last = np.array([end], "<u4").tobytes()
     names = ["doc_id", "piece", "start", "length", "ids_crc32", *["input_ids"] * with_ids]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * with_ids]
-    for batch in batches:
+    for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
         rows: list[tuple] = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
             ids = tokenizer.ids(text.as_py() or "") + last
@@ -157,7 +159,7 @@ def pack_documents(
 
     Columns: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``
     and, when asked for, ``input_ids``, the piece's ids as little-endian
-    unsigned 32-bit integers (before ``sequence_id``).  Each document's ids end
+    unsigned 32-bit integers.  Each document's ids end
     with ``end_id``; a null or empty text is that id alone.  Documents longer
     than ``capacity`` are cut, others are whole.  Pieces of a sequence follow
     each other without a gap from offset 0.  Rows that repeat an id are packed
@@ -168,6 +170,13 @@ def pack_documents(
         lambda b: _pieces(b, tokenizer_path, capacity, end_id, with_ids), schema
     )
     groups = -(-max(1, docs.count()) // GROUP)
+    if with_ids:
+        # Only lengths are needed for placing; the ids wait in storage and are joined on afterwards.
+        path = scratch_path(docs.sparkSession, "token-ids")
+        pieces.withColumn("_piece", F.monotonically_increasing_id()).write.parquet(path)
+        stored = docs.sparkSession.read.parquet(path)
+        pieces, schema = stored.drop("input_ids"), PIECES + ", _piece long"
     dealt = pieces.repartition(groups, F.xxhash64("doc_id", "piece", "ids_crc32"))
     ordered = dealt.sortWithinPartitions(F.desc("length"), "doc_id", "piece")
-    return ordered.mapInArrow(lambda b: _placed(b, capacity), schema + ", sequence_id long, offset long")
+    placed = ordered.mapInArrow(lambda b: _placed(b, capacity), schema + ", sequence_id long, offset long")
+    return placed.join(stored.select("_piece", "input_ids"), "_piece").drop("_piece") if with_ids else placed
