@@ -12,7 +12,9 @@ confirmed on the full sets.
 Identical sets are one member from the start, and a large node links its
 members to a pivot, so a group of n copies costs about n comparisons and not
 n squared.  Members of large nodes that are still in another component after
-that are compared with all members of their node.
+that are compared with all members of their node, by sketches of eight times
+as many tokens: most are copies with too many edits to be linked with any
+other, and only the longer sketch tells them from those just similar enough.
 """
 
 from __future__ import annotations
@@ -29,20 +31,28 @@ from forecourt.llm.words import shingles, word_hashes
 from forecourt.plans.store import cut_lineage
 
 TOKENS = 128
+WIDE_TOKENS = 1024
 _SEEDS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**32, (2, TOKENS), dtype=np.uint32)
+_WIDE_SEEDS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**32, (2, WIDE_TOKENS), dtype=np.uint32)
 _SKETCH = ("s0", "s1", "s2", "s3")
 
 
-def minwise_tokens(shingle_set: np.ndarray) -> np.ndarray:
+def minwise_tokens(shingle_set: np.ndarray, seeds: np.ndarray = _SEEDS) -> np.ndarray:
     """For each hash function, the smallest hash among the set's shingles."""
     x = (shingle_set >> np.uint64(32)).astype(np.uint32)
-    least = np.full(TOKENS, 0xFFFFFFFF, np.uint32)
+    least = np.full(seeds.shape[1], 0xFFFFFFFF, np.uint32)
     for start in range(0, len(x), 4096):
-        part = (x[start : start + 4096] ^ _SEEDS[0][:, None]) * (_SEEDS[1][:, None] | np.uint32(1))
+        part = (x[start : start + 4096] ^ seeds[0][:, None]) * (seeds[1][:, None] | np.uint32(1))
         np.minimum(least, part.min(axis=1), out=least)
     return least
 
 
+def _low_bits(tokens: np.ndarray) -> np.ndarray:
+    """The two lowest bits of each row's tokens: for every 64 tokens one number for each of the two."""
+    planes = np.packbits(np.stack([tokens & 1, tokens >> 1 & 1]).astype(bool), axis=2).view(np.int64)
+    return np.ascontiguousarray(planes.transpose(1, 2, 0)).reshape(len(tokens), -1)
+
+
 def _sketch(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """(id, text) to the set's size, fingerprint, minwise tokens and their two lowest bits."""
     for batch in batches:
@@ -53,7 +63,7 @@ def _sketch(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
             prints.append((int(own.sum()), int((own * own).sum() ^ np.uint64(len(own)))))
             tokens.append(minwise_tokens(own))
         matrix = np.array(tokens, np.uint32).reshape(-1, TOKENS)
-        bits = np.packbits(np.stack([matrix & 1, matrix >> 1 & 1]).astype(bool), axis=2).view(np.int64)
+        bits = _low_bits(matrix)
         low = np.array(prints, np.uint64).reshape(-1, 2).view(np.int64)
         offsets = np.arange(0, matrix.size + 1, TOKENS, dtype=np.int32)
         yield pa.RecordBatch.from_arrays(
@@ -61,13 +71,24 @@ def _sketch(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
                 batch.column(0),
                 pa.array(counts, pa.int64()),
                 *(pa.array(np.ascontiguousarray(low[:, k])) for k in (0, 1)),
-                *(pa.array(np.ascontiguousarray(bits[plane, :, half])) for half in (0, 1) for plane in (0, 1)),
+                *(pa.array(np.ascontiguousarray(column)) for column in bits.T),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(matrix.ravel().view(np.int32))),
             ],
             names=["id", "n", "f1", "f2", *_SKETCH, "tokens"],
         )
 
 
+def _wide_sketch(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """(id, text) to (id, the low bits of a long row of minwise tokens)."""
+    for batch in batches:
+        tokens = [minwise_tokens(shingles(word_hashes(text.as_py()), size), _WIDE_SEEDS) for text in batch.column(1)]
+        bits = _low_bits(np.array(tokens, np.uint32).reshape(-1, WIDE_TOKENS))
+        offsets = np.arange(0, bits.size + 1, WIDE_TOKENS // 32, dtype=np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(bits.ravel()))], names=["id", "bits"]
+        )
+
+
 def _sets(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """(id, text) to (id, sorted distinct shingle hashes), about a million hashes a batch."""
     for batch in batches:
@@ -83,19 +104,33 @@ def _sets(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
                 ids, sets, held = [], [], 0
 
 
-def _alike(a: str, b: str, similarity: float) -> F.Column:
-    """Whether two sketched sets may be as similar as asked for, by sizes and by agreeing token bits.
+def _agree(a: list[F.Column], b: list[F.Column], similarity: float) -> F.Column:
+    """Whether two rows of token bits agree as often as those of sets that are as similar as asked for.
 
     Two bits of a token agree by chance in a quarter of the cases; the bound
     lies 3.3 standard deviations below the expected number for a pair that is
     just similar enough.
     """
+    tokens = 32 * len(a)
     share = similarity + (1 - similarity) / 4
-    least = int(TOKENS * share - 3.3 * (TOKENS * share * (1 - share)) ** 0.5)
-    x = {s: F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}")) for s in _SKETCH}
-    differ = F.bit_count(x["s0"].bitwiseOR(x["s1"])) + F.bit_count(x["s2"].bitwiseOR(x["s3"]))
+    least = int(tokens * share - 3.3 * (tokens * share * (1 - share)) ** 0.5)
+    return _differing(a, b) <= tokens - least
+
+
+def _differing(a: list[F.Column], b: list[F.Column]) -> F.Column:
+    """The number of tokens whose bits differ."""
+    x = [left.bitwiseXOR(right) for left, right in zip(a, b, strict=True)]
+    return sum((F.bit_count(low.bitwiseOR(high)) for low, high in zip(x[::2], x[1::2], strict=True)), F.lit(0))
+
+
+def _bits(member: str) -> list[F.Column]:
+    return [F.col(f"{member}.{s}") for s in _SKETCH]
+
+
+def _alike(a: str, b: str, similarity: float) -> F.Column:
+    """Whether two sketched sets may be as similar as asked for, by sizes and by agreeing token bits."""
     low, high = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
-    return (differ <= TOKENS - least) & (low >= high * F.lit(similarity))
+    return _agree(_bits(a), _bits(b), similarity) & (low >= high * F.lit(similarity))
 
 
 def _candidates(nodes: DataFrame, small: int, similarity: float) -> tuple[DataFrame, DataFrame]:
@@ -168,7 +203,9 @@ def near_duplicates(
 
     ``trees * branches`` positions are drawn at the roots and ``branches`` in
     every further node; ``small`` is the size up to which a node is compared
-    exhaustively and ``levels`` the number of times a large one branches.
+    exhaustively and ``levels`` the number of times a large one branches.  A
+    node whose members are so alike that its children would hold more pairs
+    than it does stays whole.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
     sets = cut_lineage(
@@ -193,8 +230,12 @@ def near_duplicates(
     tokens = known.select("id", "tokens")
     links, unsettled = _candidates(nodes, small, similarity)
     for _ in range(levels):
-        mixed = unsettled.groupBy("node").agg(F.bool_and(_alike("pivot", "member", similarity)).alias("even"))
-        mixed = cut_lineage(unsettled.join(mixed.where("not even"), "node", "left_semi"))
+        differing = F.avg(_differing(_bits("pivot"), _bits("member"))) / (TOKENS * 0.75)
+        state = unsettled.groupBy("node").agg(
+            F.bool_and(_alike("pivot", "member", similarity)).alias("even"), (1 - differing).alias("mean")
+        )
+        mixed = state.where(~F.col("even") & (F.col("mean") * branches < 1))
+        mixed = cut_lineage(unsettled.join(mixed, "node", "left_semi"))
         if mixed.isEmpty():
             break
         found, large = _candidates(_branch(mixed, tokens, branches), small, similarity)
@@ -203,7 +244,7 @@ def near_duplicates(
     sure = cut_lineage(_confirmed(links, texts, similarity, shingle_words).union(same))
     classes = cut_lineage(components(sure))
     if not unsettled.isEmpty():
-        more = _confirmed(_across(unsettled, classes, similarity), texts, similarity, shingle_words)
+        more = _confirmed(_across(unsettled, classes, texts, similarity, shingle_words), texts, similarity, shingle_words)
         classes = cut_lineage(components(sure.union(more)))
     out = sets.select("id", "n").join(classes.withColumnRenamed("node", "id"), "id", "left")
     component = F.coalesce("component", "id")
@@ -215,19 +256,29 @@ def near_duplicates(
     )
 
 
-def _across(large: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
+def _across(large: DataFrame, classes: DataFrame, texts: DataFrame, similarity: float, size: int) -> DataFrame:
     """Candidate links between different components within the large nodes that are left.
 
     In each node the members outside its most frequent component meet all
-    members; those inside it are connected already.
+    members; those inside it are connected already.  Two members that share
+    several nodes are compared for the first of these only.
     """
     of = classes.select(F.col("node").alias("id"), "component")
     rows = large.select("node", "member", F.col("member.id").alias("id")).join(of, "id", "left")
     rows = cut_lineage(rows.withColumn("component", F.coalesce("component", "id")))
     counts = rows.groupBy("node", "component").count()
     main = counts.groupBy("node").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
-    main = cut_lineage(main.where("parts > 1"))
-    others = rows.join(main, "node").where("component <> main")
-    others = others.select("node", F.col("member").alias("x"), F.col("component").alias("of_x"))
-    pairs = others.join(rows.select("node", F.col("member").alias("y"), "component"), "node")
-    return _links(pairs.where("of_x <> component"), "x", "y", similarity)
+    rows = cut_lineage(rows.join(main.where("parts > 1"), "node"))
+    places = rows.groupBy("id").agg(F.collect_set("node").alias("nodes"))
+    wide = texts.join(places, "id", "left_semi")
+    wide = wide.mapInArrow(lambda b: _wide_sketch(b, size), "id long, bits array<long>").dropDuplicates(["id"])
+    rows = cut_lineage(rows.join(wide.join(places, "id"), "id"))
+    x = rows.where("component <> main").select("node", F.struct("member", "component", "bits", "nodes").alias("x"))
+    y = rows.select("node", F.struct("member", "component", "bits", "nodes").alias("y"))
+    bits = [[F.get(f"{side}.bits", F.lit(k)) for k in range(WIDE_TOKENS // 32)] for side in ("x", "y")]
+    pairs = x.join(y, "node").where(
+        (F.col("x.component") != F.col("y.component"))
+        & _agree(*bits, similarity)
+        & (F.array_min(F.array_intersect("x.nodes", "y.nodes")) == F.col("node"))
+    )
+    return _links(pairs, "x.member", "y.member", similarity)
