@@ -104,21 +104,20 @@ def _sets(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
                 ids, sets, held = [], [], 0
 
 
-def _agree(a: list[F.Column], b: list[F.Column], similarity: float) -> F.Column:
+def _agree(differing: F.Column, tokens: int, similarity: float) -> F.Column:
     """Whether two rows of token bits agree as often as those of sets that are as similar as asked for.
 
     Two bits of a token agree by chance in a quarter of the cases; the bound
     lies 3.3 standard deviations below the expected number for a pair that is
     just similar enough.
     """
-    tokens = 32 * len(a)
     share = similarity + (1 - similarity) / 4
     least = int(tokens * share - 3.3 * (tokens * share * (1 - share)) ** 0.5)
-    return _differing(a, b) <= tokens - least
+    return differing <= tokens - least
 
 
 def _differing(a: list[F.Column], b: list[F.Column]) -> F.Column:
-    """The number of tokens whose bits differ."""
+    """The number of tokens whose bits differ, of 64 for each two columns."""
     x = [left.bitwiseXOR(right) for left, right in zip(a, b, strict=True)]
     return sum((F.bit_count(low.bitwiseOR(high)) for low, high in zip(x[::2], x[1::2], strict=True)), F.lit(0))
 
@@ -130,7 +129,7 @@ def _bits(member: str) -> list[F.Column]:
 def _alike(a: str, b: str, similarity: float) -> F.Column:
     """Whether two sketched sets may be as similar as asked for, by sizes and by agreeing token bits."""
     low, high = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
-    return _agree(_bits(a), _bits(b), similarity) & (low >= high * F.lit(similarity))
+    return _agree(_differing(_bits(a), _bits(b)), TOKENS, similarity) & (low >= high * F.lit(similarity))
 
 
 def _candidates(nodes: DataFrame, small: int, similarity: float) -> tuple[DataFrame, DataFrame]:
@@ -275,10 +274,15 @@ def _across(large: DataFrame, classes: DataFrame, texts: DataFrame, similarity:
     rows = cut_lineage(rows.join(wide.join(places, "id"), "id"))
     x = rows.where("component <> main").select("node", F.struct("member", "component", "bits", "nodes").alias("x"))
     y = rows.select("node", F.struct("member", "component", "bits", "nodes").alias("y"))
-    bits = [[F.get(f"{side}.bits", F.lit(k)) for k in range(WIDE_TOKENS // 32)] for side in ("x", "y")]
+    differing = F.aggregate(
+        F.array(*(F.lit(k) for k in range(0, WIDE_TOKENS // 32, 2))),
+        F.lit(0),
+        lambda total, k: total + _differing([F.get("x.bits", k), F.get("x.bits", k + 1)], [F.get("y.bits", k), F.get("y.bits", k + 1)]),
+    )
     pairs = x.join(y, "node").where(
         (F.col("x.component") != F.col("y.component"))
-        & _agree(*bits, similarity)
+        & _alike("x.member", "y.member", similarity)
+        & _agree(differing, WIDE_TOKENS, similarity)
         & (F.array_min(F.array_intersect("x.nodes", "y.nodes")) == F.col("node"))
     )
     return _links(pairs, "x.member", "y.member", similarity)
