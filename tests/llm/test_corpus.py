@@ -65,6 +65,26 @@ def test_near_duplicates_of_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_near_duplicates_among_copies_with_many_edits(spark):
+    """A large group of copies, many of them too changed to be linked with any other."""
+    base, texts = words(40, 200), {}
+    for k in range(120):
+        own, drawn = list(base), np.random.default_rng(k)
+        for at in drawn.integers(0, 200, k % 12):
+            own[at] = f"edit{k}"
+        texts[k] = own
+    sets = {k: {tuple(w[i : i + 5]) for i in range(196)} for k, w in texts.items()}
+    smallest = {k: k for k in sets}
+    linked = [(a, b) for a in sets for b in sets if len(sets[a] & sets[b]) >= 0.75 * len(sets[a] | sets[b])]
+    for _ in sets:
+        for a, b in linked:
+            smallest[a] = smallest[b] = min(smallest[a], smallest[b])
+    rows = spark.createDataFrame([(k, " ".join(w), "x", 0) for k, w in texts.items()], SCHEMA)
+    got = by_id(near_duplicates(rows), "component_id")
+    assert {k: v[0] for k, v in got.items()} == smallest
+    assert 10 < len(set(smallest.values())) < 110
+
+
 def test_components_follow_chains(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 90), (5, 5), (None, 3)], "x long, y long")
     found = {r.node: r.component for r in components(links).collect()}
