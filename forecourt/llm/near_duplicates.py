@@ -38,11 +38,21 @@ _SKETCH = ("s0", "s1", "s2", "s3")
 
 
 def minwise_tokens(shingle_set: np.ndarray, seeds: np.ndarray = _SEEDS) -> np.ndarray:
-    """For each hash function, the smallest hash among the set's shingles."""
+    """For each hash function, the smallest hash among the set's shingles.
+
+    Hashes are scrambled in full: after the multiplication alone, the lowest
+    bits of two shingles' hashes would agree for all functions or for none.
+    """
     x = (shingle_set >> np.uint64(32)).astype(np.uint32)
     least = np.full(seeds.shape[1], 0xFFFFFFFF, np.uint32)
-    for start in range(0, len(x), 4096):
-        part = (x[start : start + 4096] ^ seeds[0][:, None]) * (seeds[1][:, None] | np.uint32(1))
+    block = (1 << 17) // len(least)
+    for start in range(0, len(x), block):
+        part = (x[start : start + block] ^ seeds[0][:, None]) * (seeds[1][:, None] | np.uint32(1))
+        part ^= part >> np.uint32(16)
+        part *= np.uint32(0x85EBCA6B)
+        part ^= part >> np.uint32(13)
+        part *= np.uint32(0xC2B2AE35)
+        part ^= part >> np.uint32(16)
         np.minimum(least, part.min(axis=1), out=least)
     return least
 

@@ -19,7 +19,7 @@ from forecourt.llm.decontamination import benchmark_matches, without_benchmark
 from forecourt.llm.html_content import main_text, minimum_cut
 from forecourt.llm.language_model import discounts, language_model_scores
 from forecourt.llm.licenses import license_scan
-from forecourt.llm.near_duplicates import near_duplicates
+from forecourt.llm.near_duplicates import _SEEDS, _WIDE_SEEDS, minwise_tokens, near_duplicates
 from forecourt.llm.packing import TOKENIZER, OpenSequences, pack_documents
 from forecourt.llm.quality_rules import POLICIES, ablations, passes, quality_ledger
 from forecourt.llm.repeated_lines import without_repeated_lines
@@ -85,6 +85,25 @@ def test_near_duplicates_among_copies_with_many_edits(spark):
     assert 10 < len(set(smallest.values())) < 110
 
 
+def test_near_duplicates_of_short_texts(spark):
+    """Pairs that share exactly three quarters of 4, 8 or 12 shingles."""
+    texts = {}
+    for k in range(600):
+        shingles = 4 * (k % 3 + 1)
+        own = words(1000 + k, shingles + 4)
+        texts[2 * k], texts[2 * k + 1] = own, own[: len(own) - shingles // 4]
+    rows = spark.createDataFrame([(k, " ".join(w), "x", 0) for k, w in texts.items()], SCHEMA)
+    got = by_id(near_duplicates(rows), "component_id")
+    assert [k for k in texts if got[k][0] != k - k % 2] == []
+
+
+@pytest.mark.parametrize("seeds", [_SEEDS, _WIDE_SEEDS])
+def test_low_bits_of_different_shingles_agree_by_chance(seeds):
+    drawn = np.random.default_rng(6).integers(0, 2**63, (200, 2, 1), dtype=np.uint64)
+    agreeing = [np.mean((minwise_tokens(a, seeds) ^ minwise_tokens(b, seeds)) & 3 == 0) for a, b in drawn]
+    assert max(abs(share - 0.25) for share in agreeing) < 5 * (0.1875 / seeds.shape[1]) ** 0.5
+
+
 def test_components_follow_chains(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 90), (5, 5), (None, 3)], "x long, y long")
     found = {r.node: r.component for r in components(links).collect()}
