@@ -1,9 +1,10 @@
 """Removing passages that earlier documents, or earlier lines, already hold.
 
-A line ends at a line break or after a sentence.  Each document becomes the
-sequence of its lines' hashes.  Runs of lines leave fingerprints: long lines by
-themselves, and of the runs of three lines the window minima (winnowing), so
-that any repeated passage of more than fifty words shares one.  A fingerprint
+A line ends at a line break or after a sentence; blank lines belong to the line
+before them.  Each document becomes the sequence of its lines' hashes.  Runs of
+lines leave fingerprints: long lines by themselves, and of the runs of three
+lines, or of as many more as it takes to hold ten words, the window minima
+(winnowing), so that any repeated passage of more than fifty words shares one.  A fingerprint
 leads to the first document that has it; from there the match is extended line
 by line both ways, and the later copy of the run is deleted.
 
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 from forecourt.llm.quality_rules import _bound
 from forecourt.plans.store import cut_lineage
 
-#: A line of so many words is a fingerprint of its own; a run of three lines needs LEAST words.
+#: A line of so many words is a fingerprint of its own; a run has at least RUN lines and LEAST words.
 LONG, LEAST, RUN = 15, 10, 3
 #: How far a match is extended beyond a fingerprint; within a passage the next one is nearer.
 REACH = 20
-_END = r"(?<=\n)|(?<=[.!?] )"
+_NOT_BLANK = r"(?![^\S\n]*+(?:\n|\z))"
+_END = rf"(?<=\n){_NOT_BLANK}|(?<=[.!?] ){_NOT_BLANK}"
 
 
 def _lines(text: Column) -> Column:
@@ -43,9 +45,13 @@ def _words(line: Column) -> Column:
 
 
 def _run(lines: Column, i: Column) -> Column:
-    """The fingerprint of the run that starts at ``i``; null for too few lines or words."""
-    parts = [F.get(lines, i + k) for k in range(RUN)]
-    return F.when(parts[-1].isNotNull() & (sum(map(_words, parts[1:]), _words(parts[0])) >= LEAST), F.xxhash64(*parts))
+    """The fingerprint of the shortest run with enough lines and words that starts at ``i``; null if there is none.
+
+    Every line but a blank first one has a word, so LEAST lines are enough.
+    """
+    parts = [F.get(lines, i + k) for k in range(LEAST)]
+    enough = lambda n: parts[n - 1].isNotNull() & (sum(map(_words, parts[1:n]), _words(parts[0])) >= LEAST)
+    return F.coalesce(*(F.when(enough(n), F.xxhash64(*parts[:n])) for n in range(RUN, LEAST + 1)))
 
 
 def _fingerprints(lines: Column) -> Column:

@@ -149,6 +149,14 @@ def test_repeated_passages_go_and_first_copies_stay(spark):
     assert got[10] == (None, 0) and got[11] == ("", 0) and got[None] == (passage, 0) and got[12] == ("Short. " * 5, 0)
 
 
+@pytest.mark.parametrize("end", ["\n", "! ", "\n\n", " \n \n\n"])
+def test_repeated_passages_of_short_lines_go(spark, end):
+    passage, own = end.join(words(24, 90)) + end, [sentences(k, 3) for k in (25, 26, 27)]
+    rows = [(1, f"{own[0]}\n{passage}"), (2, passage), (3, f"{own[1]}\n{passage}{own[2]}"), (4, end.join(words(24, 5)))]
+    got = by_id(without_repeated_lines(spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)), "text")
+    assert got == {1: (rows[0][1],), 2: ("",), 3: (f"{own[1]}\n{own[2]}",), 4: (rows[3][1],)}
+
+
 def test_quality_measurements(docs):
     ledger = quality_ledger(docs).cache()
     got = by_id(ledger, "n_words", "word_chars", "n_repeat_words", "n_dup_lines")
