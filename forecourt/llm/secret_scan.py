@@ -1,8 +1,9 @@
 """Finding credentials in texts, also where they are wrapped in encodings.
 
 Each text is searched as it stands.  Then a worklist unwraps what looks
-encoded (URL escapes, Unicode escapes, base64, and compressed data within
-base64), searches every layer and unwraps further, until nothing new comes up.
+encoded (URL and Unicode escapes, in place; base64, also broken into lines; and
+compressed data within base64), searches every layer and unwraps further, until
+nothing new comes up.
 A layer is not entered again within itself, so circular encodings end.  Every
 character of a layer knows which part of the text it came from, so findings
 are reported where they lie in the text.
@@ -29,11 +30,9 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _NAMES = ("passw", "secret", "token", "api")
 
-_URL = re.compile(r"[^\s%]*%[0-9A-Fa-f]{2}\S*")
-_URL_PART = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-_ESCAPED = re.compile(r"[^\s\\]*\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})\S*")
-_ESCAPED_PART = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
+_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*={0,2}")
+_BASE64_LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 _URL_SAFE = str.maketrans("-_", "+/")
 
 Span = tuple[int, int, int]
@@ -51,34 +50,27 @@ def find_plain(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], s[0]))
 
 
-def _readable(data: bytes) -> str | None:
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    return text if text and all(c.isprintable() or c in "\t\r\n" for c in text) else None
+def _decoded(data: bytes) -> str:
+    """Bytes as UTF-8 text; each byte that is none becomes a character of its own."""
+    return data.decode("utf-8", "surrogateescape")
 
 
-def _replaced(token: str, part: re.Pattern, decode: Callable[[str], str | None]) -> tuple[str, list[tuple[int, int]]] | None:
-    """A token with its escaped parts decoded, and for each character its place in the token."""
+def _replaced(text: str) -> tuple[str, list[tuple[int, int]]] | None:
+    """A text with its escapes decoded in place, and for each character its place in the text."""
     out, places, at = [], [], 0
-    for m in part.finditer(token):
-        plain = decode(m[0])
-        if plain is None:
+    for m in _ESCAPES.finditer(text):
+        plain = _decoded(bytes.fromhex(m[0].replace("%", ""))) if m[0][0] == "%" else _unescaped(m[0])
+        if not plain:
             continue
-        out += [token[at : m.start()], plain]
+        out += [text[at : m.start()], plain]
         places += [(i, i + 1) for i in range(at, m.start())]
         width = len(m[0]) / len(plain)
         places += [(m.start() + int(i * width), m.start() + max(int((i + 1) * width), int(i * width) + 1)) for i in range(len(plain))]
         at = m.end()
     if not at:
         return None
-    places += [(i, i + 1) for i in range(at, len(token))]
-    return "".join([*out, token[at:]]), places
-
-
-def _url(escapes: str) -> str | None:
-    return _readable(bytes.fromhex(escapes.replace("%", "")))
+    places += [(i, i + 1) for i in range(at, len(text))]
+    return "".join([*out, text[at:]]), places
 
 
 def _unescaped(escapes: str) -> str | None:
@@ -96,51 +88,73 @@ def _base64(token: str) -> tuple[str, list[tuple[int, int]]] | None:
         return None
     if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
         try:
-            text = _readable(zlib.decompressobj(47).decompress(data))
+            text = _decoded(zlib.decompressobj(47).decompress(data))
         except zlib.error:
             text = None
         if text:
             return text, [(0, len(token))] * len(text)
-    text = _readable(data)
-    if text is None:
+    text = _decoded(data)
+    if not text:
         return None
     places, byte = [], 0
     for c in text:
-        size = len(c.encode())
+        size = len(c.encode("utf-8", "surrogateescape"))
         places.append((byte * 4 // 3, min(len(token), -(-(byte + size) * 4 // 3))))
         byte += size
     places[-1] = (places[-1][0], len(token))
     return text, places
 
 
-def _layers(text: str) -> Iterator[tuple[int, str, list[tuple[int, int]]]]:
-    """Each encoded token of a text, decoded once: where it starts, its plain text, and the characters' places."""
-    for sign, token, decode in (
-        ("%", _URL, lambda t: _replaced(t, _URL_PART, _url)),
-        ("\\", _ESCAPED, lambda t: _replaced(t, _ESCAPED_PART, _unescaped)),
-        ("", _BASE64, _base64),
-    ):
-        if sign in text:
-            for m in token.finditer(text):
-                plain = decode(m[0])
-                if plain:
-                    yield m.start(), *plain
+def _wrapped(lines: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
+    """Lines in groups as broken at a fixed width: all of one length, only the last may be shorter."""
+    group: list[tuple[int, int]] = []
+    for start, end in lines:
+        if group and (end - start > group[0][1] - group[0][0] or group[-1][1] - group[-1][0] < group[0][1] - group[0][0]):
+            yield group
+            group = []
+        group.append((start, end))
+    yield group
+
+
+def _unwrapped(text: str, lines: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]] | None:
+    """Base64 on one or more lines decoded, and for each character its place in the text."""
+    plain = _base64("".join(text[a:b] for a, b in lines))
+    if plain is None:
+        return None
+    spots = [i for a, b in lines for i in range(a, b)]
+    return plain[0], [(spots[a], spots[b - 1] + 1) for a, b in plain[1]]
+
+
+def _layers(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
+    """What a text holds encoded, decoded once, with the characters' places: all of it without escapes, and each base64 part."""
+    if ("%" in text or "\\" in text) and (plain := _replaced(text)):
+        yield plain
+    for m in _BASE64.finditer(text):
+        for lines in _wrapped([part.span() for part in _BASE64_LINE.finditer(text, *m.span())]):
+            plain = _unwrapped(text, lines)
+            if plain:
+                yield plain
+            if len(lines) > 1 and (not plain or any("\udc80" <= c <= "\udcff" for c in plain[0])):
+                yield from filter(None, (_unwrapped(text, [line]) for line in lines))
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """(plain, all): credentials as they stand in a text, and these with those found in encoded layers."""
     plain = find_plain(text)
     found = set(plain)
+    seen: set[tuple[str, int, int]] = set()
     work: list[tuple[str, list[tuple[int, int]] | None, tuple[str, ...]]] = [(text, None, ())]
     while work:
         layer, origin, around = work.pop()
         around = (*around, layer)
-        for start, inner, places in _layers(layer):
+        for inner, places in _layers(layer):
             if inner in around:
                 continue
-            places = [(start + a, start + b) for a, b in places]
             if origin is not None:
                 places = [(origin[a][0], origin[min(b, len(origin)) - 1][1]) for a, b in places]
+            if (place := (inner, places[0][0], places[-1][1])) in seen:
+                continue
+            seen.add(place)
             found.update((kind, places[a][0], places[b - 1][1]) for kind, a, b in find_plain(inner))
             work.append((inner, places, around))
     return plain, sorted(found, key=lambda s: (s[1], s[0], s[2]))

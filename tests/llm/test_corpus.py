@@ -252,6 +252,20 @@ def test_secrets_in_layers(wrap):
     assert written(spans) == f"assign:2:{2 + len(inner)}" and bool(plain) == (inner == secret)
 
 
+def test_secrets_in_wrapped_lines_values_and_odd_characters():
+    secret = "password=" + "notarealone1"  # made up for the test, as are the values below
+    for before in (70, 52, 110):
+        for data in (("x " * before)[:before].encode() + b" " + secret.encode() + b" end" * 9, zlib.compress(sentences(70, 9).encode() + secret.encode())):
+            lines = base64.encodebytes(data).decode()
+            ((kind, start, end),) = find_secrets(f"averyveryverylongword\n{lines}\nThe end")[1]
+            assert kind == 0 and 22 <= start < end <= 22 + len(lines)
+    for value in ("".join(f"\\u{ord(c):04x}" for c in "notarealone1"), "".join(f"%{ord(c):02x}" for c in "notarealone1")):
+        text = f'é "password": "{value}" end'
+        assert find_secrets(text)[1] == [(0, 3, text.index(value) + len(value))]
+    for odd in ("\ufeff", "\xa0", "\x1b[0m"):
+        assert len(find_secrets(base64.b64encode(f"{odd} {secret}".encode()).decode())[1]) == 1
+
+
 def test_main_text_of_pages():
     page = (
         "<html><head><title>t</title><script>var a='<p>';</script></head><body><nav><ul><li><a href='/'>Home</a></li></ul></nav>"
