@@ -45,34 +45,54 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.marks = {"": b""} | {m: self._encoded([m])[0] for m in (".", ",")}
         self.known: dict[str, bytes] = {}
 
-    def ids(self, text: str) -> bytes:
-        words = text.replace("\n", " ").replace("\t", " ").split(" ")
+    def ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text, in order; none for a null or blank one."""
         known = self.known
-        try:
-            return b"".join([known[w] for w in words])
-        except KeyError:
-            if len(known) > _CACHED_WORDS:
-                known.clear()
-            self._learn({w for w in words if w not in known})
-            return b"".join([known[w] for w in words])
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words; those that differ by capitals or a final stop or comma share the work."""
-        known, parts = self.known, {}
+        for text in texts:
+            words = (text or "").replace("\n", " ").replace("\t", " ").split(" ")
+            found = list(map(known.get, words))
+            if None in found:
+                if len(known) > _CACHED_WORDS:
+                    known.clear()
+                new = self._learn({w for w, f in zip(words, found, strict=True) if f is None})
+                found = [new[w] if f is None else f for w, f in zip(words, found, strict=True)]
+            yield b"".join(found)
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        """Encode new words.
+
+        Words of letters alone are one unit to the splitting rules, and so are
+        a final stop or comma after them; below U+0130 lower case never changes
+        a word's length or composition.  Only such words share the work between
+        spellings and are encoded in one go; any other is encoded as it stands.
+        """
+        known, plain, other = self.known, {}, []
         for word in words:
-            plain, mark = word, ""
-            if word[-1:] in (".", ",") and word[-2:-1].isalpha():
-                plain, mark = word[:-1], word[-1]
-            if plain and max(plain) < "\u0180":
-                plain = plain.lower()
-            parts[word] = plain, mark
-        new = [p for p in {p for pair in parts.values() for p in pair} if p not in known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-        for word, (plain, mark) in parts.items():
-            known[word] = known[plain] + known[mark]
+            mark = word[-1:] if word[-1:] in (".", ",") else ""
+            letters = word[: len(word) - len(mark)]
+            if letters.isalpha() and max(letters) < "\u0130":
+                plain[word] = letters.lower(), mark
+            else:
+                other.append(word)
+        new = dict(zip(other, self._encoded(other), strict=True))
+        stems = list({stem for stem, _ in plain.values()}.difference(known))
+        if stems:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(stems)], add_special_tokens=False)[0].ids, "<u4")
+            data, cuts = ids.tobytes(), (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            known.update(zip(stems, [data[a:b] for a, b in zip([0, *cuts], cuts, strict=False)], strict=True))
+        new.update((word, known[stem] + self.marks[mark]) for word, (stem, mark) in plain.items())
+        known.update(new)
+        return new
+
+    def _encoded(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False) if words else []
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
 
 
 @lru_cache(1)
@@ -87,8 +107,9 @@ def _pieces(batches: Iterable[pa.RecordBatch], path: str, capacity: int, end: in
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * with_ids]
     for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
         rows: list[tuple] = []
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            ids = tokenizer.ids(text.as_py() or "") + last
+        texts = (text.as_py() for text in batch.column(1))
+        for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.ids(texts), strict=True):
+            ids += last
             for k, at in enumerate(range(0, len(ids), width)):
                 part = ids[at : at + width]
                 rows.append((doc_id, k, at // 4, len(part) // 4, zlib.crc32(part), *[part] * with_ids))

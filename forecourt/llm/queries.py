@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from forecourt.llm import (
     decontamination,
+    group_packing,
     html_content,
     language_model,
     licenses,
     near_duplicates,
     packing,
+    phrases,
     quality_rules,
     repeated_lines,
     secret_scan,
@@ -98,3 +100,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License notices in every document."""
     return licenses.license_scan(read_table(spark, data_dir, "documents"))
+
+
+def padding_free_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in sequences of 4096 tokens, or smaller powers of two, without padding."""
+    return group_packing.pack_in_groups(read_table(spark, data_dir, "documents"), tokenizer_path())
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of two or three words in each language."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
