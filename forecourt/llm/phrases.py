@@ -41,7 +41,7 @@ SHARDS = 4
 MAP_BITS = 28
 RANGE_BITS = 8
 _BLOCK = 1_000_000
-_TOKENS = 4_000_000
+_TOKENS = 2_000_000
 _WORDS = 1 << 20
 
 
@@ -149,18 +149,19 @@ def _shard_counts(batches: Iterable[pa.RecordBatch], longest: int, shards: int)
     shard, width = TaskContext.get().partitionId() % shards, 1 << (MAP_BITS - RANGE_BITS)
     for counts in _counted(batches, longest):
         hashes = _word_hashes(*counts.vocabulary())
-        found = [(_places(numbers, hashes), n) for numbers, n in counts.runs()]
-        places, n = (np.concatenate(x) for x in zip(*found, strict=True))
-        order = np.argsort(places, kind="stable")
-        places, n = places[order], n[order]
-        if not len(places):
-            continue
-        starts = np.flatnonzero(np.diff(places, prepend=-1))
-        places, n = places[starts], np.minimum(np.add.reduceat(n, starts), 2**16 - 1).astype(np.uint16)
-        cuts = np.searchsorted(places, np.arange(0, 2**MAP_BITS + 1, width))
-        rows = [(r, shard, (places[a:b] % width).astype("<u4").tobytes(), n[a:b].tobytes()) for r, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)]
-        yield pa.RecordBatch.from_arrays(columns, names=["range", "shard", "places", "n"])
+        for numbers, n in counts.runs():
+            if not len(n):
+                continue
+            found = _places(numbers, hashes).astype(np.uint64) << np.uint64(16) | np.minimum(n, 2**16 - 1).astype(np.uint64)
+            found.sort()
+            places = (found >> np.uint64(16)).astype("<u4")
+            starts = np.flatnonzero(np.diff(places, prepend=places[:1] + 1))
+            n = np.minimum(np.add.reduceat(found & np.uint64(2**16 - 1), starts), 2**16 - 1).astype(np.uint16)
+            places = places[starts]
+            cuts = np.searchsorted(places, np.arange(0, 2**MAP_BITS + 1, width))
+            rows = [(r, shard, (places[a:b] % width).tobytes(), n[a:b].tobytes()) for r, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, names=["range", "shard", "places", "n"])
 
 
 def _frequent_places(batches: Iterable[pa.RecordBatch], support: int) -> Iterator[pa.RecordBatch]:
