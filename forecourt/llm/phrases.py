@@ -2,7 +2,7 @@
 
 A phrase is a run of words between two marks of punctuation or line ends.
 Most runs of a corpus occur once, so counting them all as text would shuffle
-more than the corpus itself.  The tasks are therefore split into a few shards:
+more than the corpus itself.  The tasks are therefore split into two shards:
 
 1. Each shard counts all its runs, by a hash, and finds those with its
    proportional share of the wanted support.  A run that is frequent overall
@@ -36,10 +36,12 @@ TOKEN = re.compile(rb"[^\x20\x09.,;:!?\x0A-\x0D]+|[.,;:!?\x0A-\x0D]")
 _GAP = re.compile(rb"[\x20\x09.,;:!?\x0A-\x0D]")
 MARKS = rb".,;:!?" + bytes(range(10, 14))
 UNKNOWN_LANGUAGE = "und"
-SHARDS = 4
+SHARDS = 2
 #: Bits of the candidate map: 32 MB, whatever the size of the corpus.
 MAP_BITS = 28
-RANGE_BITS = 8
+RANGE_BITS = 12
+#: A task's count of a run is given as this at most, enough for any local support up to it.
+_MOST = 255
 _BLOCK = 1_000_000
 _TOKENS = 2_000_000
 _WORDS = 1 << 20
@@ -152,14 +154,14 @@ def _shard_counts(batches: Iterable[pa.RecordBatch], longest: int, shards: int)
         for numbers, n in counts.runs():
             if not len(n):
                 continue
-            found = _places(numbers, hashes).astype(np.uint64) << np.uint64(16) | np.minimum(n, 2**16 - 1).astype(np.uint64)
+            found = _places(numbers, hashes).astype(np.uint64) << np.uint64(16) | np.minimum(n, _MOST).astype(np.uint64)
             found.sort()
             places = (found >> np.uint64(16)).astype("<u4")
             starts = np.flatnonzero(np.diff(places, prepend=places[:1] + 1))
-            n = np.minimum(np.add.reduceat(found & np.uint64(2**16 - 1), starts), 2**16 - 1).astype(np.uint16)
+            n = np.minimum(np.add.reduceat(found & np.uint64(_MOST), starts), _MOST).astype(np.uint8)
             places = places[starts]
             cuts = np.searchsorted(places, np.arange(0, 2**MAP_BITS + 1, width))
-            rows = [(r, shard, (places[a:b] % width).tobytes(), n[a:b].tobytes()) for r, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+            rows = [(r, shard, (places[a:b] % width).astype("<u2").tobytes(), n[a:b].tobytes()) for r, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.int32(), pa.binary(), pa.binary()), strict=True)]
             yield pa.RecordBatch.from_arrays(columns, names=["range", "shard", "places", "n"])
 
@@ -180,8 +182,7 @@ def _frequent_places(batches: Iterable[pa.RecordBatch], support: int) -> Iterato
                         yield pa.RecordBatch.from_pydict({"range": pa.array([at[0]], pa.int32()), "bits": [np.packbits(bits).tobytes()]})
                     bits[:] = False
                 at = r, shard
-            where = np.frombuffer(places, "<u4")
-            total[where] += np.frombuffer(n, np.uint16)
+            total[np.frombuffer(places, "<u2")] += np.frombuffer(n, np.uint8)
 
     for batch in batches:
         yield from ranges(zip(*(c.to_pylist() for c in batch.columns), strict=True))
@@ -219,7 +220,7 @@ def frequent_phrases(texts: DataFrame, min_count: int, longest: int = 3, shards:
     """
     if not 1 <= longest <= 3:
         raise ValueError("phrases have one to three words")
-    spark, support = texts.sparkSession, -(-min_count // shards)
+    spark, support = texts.sparkSession, min(_MOST, -(-min_count // shards))
     local = texts.mapInArrow(lambda b: _shard_counts(b, longest, shards), "range int, shard int, places binary, n binary")
     ordered = local.repartition("range").sortWithinPartitions("range", "shard")
     frequent = ordered.mapInArrow(lambda b: _frequent_places(b, support), "range int, bits binary")
