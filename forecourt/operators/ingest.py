@@ -100,15 +100,6 @@ def station_rows(used_docs: DataFrame, feeds: DataFrame) -> DataFrame:
     )
 
 
-def skip_loaded_feed_days(rows: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Drop rows whose (feed, Dateofoccurance) is already stored.
-
-    ``loaded`` holds feed and Dateofoccurance of stored rows (duplicates allowed).
-    """
-    keys = loaded.select("feed", "Dateofoccurance").distinct()
-    return rows.join(keys, ["feed", "Dateofoccurance"], "left_anti")
-
-
 def dedup_stations(rows: DataFrame) -> DataFrame:
     """One entry per (feed, Dateofoccurance, address, postcode), NULL equal to NULL.
 
@@ -133,6 +124,6 @@ def snapshot_rows(rows: DataFrame) -> DataFrame:
 
 __all__ = [
     "explode_stations", "flatten_station", "with_feed_settings", "allowed_brand",
-    "first_accepted", "station_rows", "skip_loaded_feed_days", "dedup_stations",
+    "first_accepted", "station_rows", "dedup_stations",
     "snapshot_rows",
 ]

@@ -5,15 +5,17 @@ body, the document address (``source_url``; a feed publishes several
 documents a day) and the ``run_date`` it was fetched for.
 
 A document is loaded at most once per run date: for each (source_url,
-run_date) the earliest accepted fetch is used, whenever it arrived.  The
-snapshot rows record the document they came from, so the stored rows are
-themselves the record of what is loaded: a re-run, or a restart after a
-failure, skips every document already present and loads the rest.  A Spark
-write commits all of its files or none, so a failed load leaves nothing to
-clean up.
-
-Feed-days that were stored by other means (``prior`` rows, or stored rows
-without a source document) are never loaded again: the once-per-day guard.
+run_date) the earliest accepted fetch is used.  Which documents are loaded is
+kept in a load record, never inferred from stored rows, so a document none of
+whose stations was kept counts as loaded too.
+
+A load writes its snapshot rows, then its record, then marks itself finished.
+Readers see the rows and records of finished loads only.  A load that stops
+halfway therefore leaves nothing visible, and the next run loads its documents
+again.
+
+Feed-days that were stored by other means (``prior`` rows) are never loaded:
+the once-per-day guard.  Their documents are recorded as skipped.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import as_date, utc_date
 from forecourt.operators import ingest as ops
+from forecourt.plans.store import cut_lineage
 from forecourt.plans.warehouse import Warehouse
 from forecourt.schema import FEED_SNAPSHOT_COLUMNS
 from forecourt.sources import tables
@@ -40,40 +43,38 @@ def quarantine(docs: DataFrame) -> DataFrame:
     return docs.filter(~F.col("accepted")).select(*QUARANTINE_COLUMNS)
 
 
-def rows_to_load(docs: DataFrame, feeds: DataFrame, stored: DataFrame | None = None,
-                 prior: DataFrame | None = None, dedup: bool = False,
-                 days: list[_dt.date] | None = None) -> DataFrame:
-    """Snapshot rows of the parsed documents not yet loaded, with their provenance.
+def documents_to_load(docs: DataFrame, recorded: DataFrame | None = None,
+                      prior: DataFrame | None = None) -> DataFrame:
+    """One row per document and run date that has an accepted fetch and no load record yet.
 
-    ``docs``: output of ``parse_documents``.  ``stored``: rows of the
-    snapshot store (feed, Dateofoccurance, source_url); ``prior``: snapshot
-    rows kept elsewhere (feed, Dateofoccurance).  Feed-days stored without a
-    source document block a load.  ``days``: the run dates of ``docs`` when
-    the caller knows them.
+    ``outcome`` is 'skipped' for feed-days among the ``prior`` snapshot rows,
+    else 'loaded'.  Works on ids and counts only; station arrays stay where
+    they are.
     """
-    used = ops.first_accepted(docs)
-    if prior is not None or stored is not None:
-        if days is None:
-            # Only the run dates of these documents can be blocked: at most one per calendar day.
-            days = [r[0] for r in docs.select("run_date").distinct().collect()]
-        if prior is not None:
-            prior = prior.filter(F.col("Dateofoccurance").isin(days))
-        if stored is not None:
-            stored = stored.filter(F.col("Dateofoccurance").isin(days))
-    blocked = []
-    if stored is not None:
-        done = stored.filter(F.col("source_url").isNotNull()).select(
-            "source_url", F.col("Dateofoccurance").alias("run_date")).distinct()
-        used = used.join(done, ["source_url", "run_date"], "left_anti")
-        blocked.append(stored.filter(F.col("source_url").isNull()).select("feed", "Dateofoccurance"))
-    if prior is not None:
-        blocked.append(prior.select("feed", "Dateofoccurance"))
-    rows = ops.station_rows(used, feeds)
-    for b in blocked:
-        rows = ops.skip_loaded_feed_days(rows, b)
-    if dedup:
-        rows = ops.dedup_stations(rows)
-    return rows
+    first = F.min(F.struct("fetched_at", "fetch_id", "feed", F.col("n_stations").cast("bigint").alias("n_stations")))
+    used = docs.filter("accepted").groupBy("source_url", "run_date").agg(first.alias("_f")).select(
+        "_f.fetch_id", "_f.feed", "source_url", "run_date", "_f.n_stations")
+    if recorded is not None:
+        used = used.join(recorded, ["source_url", "run_date"], "left_anti")
+    if prior is None:
+        return used.withColumn("outcome", F.lit("loaded"))
+    held = prior.select("feed", F.col("Dateofoccurance").alias("run_date")).distinct()
+    outcome = F.when(F.col("_held"), F.lit("skipped")).otherwise(F.lit("loaded"))
+    return used.join(held.withColumn("_held", F.lit(True)), ["feed", "run_date"], "left").withColumn(
+        "outcome", outcome).drop("_held")
+
+
+def rows_to_load(docs: DataFrame, feeds: DataFrame, chosen: DataFrame | None = None,
+                 dedup: bool = False) -> DataFrame:
+    """Snapshot rows of the documents to load, with their provenance.
+
+    ``docs``: output of ``parse_documents``; ``chosen``: output of
+    ``documents_to_load``, by default for all of ``docs``.
+    """
+    chosen = documents_to_load(docs) if chosen is None else chosen
+    load = chosen.filter("outcome = 'loaded'").select("fetch_id")
+    rows = ops.station_rows(docs.filter("accepted").join(load, "fetch_id", "left_semi"), feeds)
+    return ops.dedup_stations(rows) if dedup else rows
 
 
 def ingest_documents(wh: Warehouse, fetches: DataFrame, feeds: DataFrame,
@@ -88,38 +89,41 @@ def ingest_documents(wh: Warehouse, fetches: DataFrame, feeds: DataFrame,
     quarantine, a backfill replaces the whole table, and an incremental
     caller (a stream) adds the fetches not yet quarantined.
     """
-    wh.create_if_absent("snapshots")
-    stored = wh.read("snapshots")
+    for name in ("snapshots", "load_record"):
+        wh.create_if_absent(name)
     if run_date is not None:
-        day = as_date(run_date)
-        fetches = fetches.filter(F.col("run_date") == F.lit(day))
-        stored = stored.filter(F.col("Dateofoccurance") == F.lit(day))
-        if prior is not None:
-            prior = prior.filter(F.col("Dateofoccurance") == F.lit(day))
+        fetches = fetches.filter(F.col("run_date") == F.lit(as_date(run_date)))
     load_id = uuid.uuid4().hex
-    # Parsed once, used by both writes; lost blocks are recomputed from the fetch log.
-    docs = parse_documents(spread_documents(fetches)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Parsed once, used by every write; lost blocks are recomputed from the fetch log.
+    docs = parse_documents(spread_documents(fetches)).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     if run_date is not None:
         days = [as_date(run_date)]
     else:
         # The batch's run dates: at most one per calendar day.
         days = [r[0] for r in docs.select("run_date").distinct().collect()]
-    rows = rows_to_load(docs, feeds, stored, prior, dedup, days).withColumn("load_id", F.lit(load_id))
-    wh.append("snapshots", rows)
+    # Only these dates can hold the batch's rows: partition pruning skips the rest.
+    recorded = wh.finished("load_record").filter(F.col("run_date").isin(days))
+    if prior is not None:
+        prior = prior.filter(F.col("Dateofoccurance").isin(days))
+    chosen = cut_lineage(documents_to_load(docs, recorded, prior))
+    wh.append("snapshots", rows_to_load(docs, feeds, chosen, dedup).withColumn("load_id", F.lit(load_id)))
+
+    loaded = wh.read("snapshots").filter(F.col("Dateofoccurance").isin(days) & (F.col("load_id") == load_id))
+    stored = loaded.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("n_stored"))
+    wh.append("load_record", chosen.join(stored, "fetch_id", "left").withColumns({
+        "n_stored": F.coalesce("n_stored", F.lit(0)).cast("bigint"), "load_id": F.lit(load_id)}))
+    wh.finish_load(load_id)
 
     bad = quarantine(docs)
     wh.create_if_absent("feed_quarantine")
     if incremental_quarantine:
-        known = wh.read("feed_quarantine").select("fetch_id")
+        known = wh.read("feed_quarantine").filter(F.col("run_date").isin(days)).select("fetch_id")
         wh.append("feed_quarantine", bad.join(known, "fetch_id", "left_anti"))
     elif run_date is not None:
         wh.replace_partition("feed_quarantine", "run_date", as_date(run_date), bad)
     else:
         wh.overwrite("feed_quarantine", bad)
     docs.unpersist()
-    # Only the batch's dates can hold its rows: partition pruning skips the rest.
-    loaded = wh.read("snapshots").filter(
-        F.col("Dateofoccurance").isin(days) & (F.col("load_id") == load_id))
     return loaded.select(*FEED_SNAPSHOT_COLUMNS)
 
 
@@ -175,6 +179,19 @@ def ingest_all_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LOAD_RECORD_COLUMNS = ["fetch_id", "feed", "source_url", "run_date", "n_stations", "outcome", "n_stored"]
+
+
+def document_load_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landed documents were loaded or skipped, and the rows each stored, after a backfill."""
+    wh = Warehouse.fresh(spark, "load-record")
+    ingest_documents(
+        wh, tables.feed_fetches(spark, data_dir), tables.retailer_feeds(spark, data_dir),
+        prior=tables.price_snapshots(spark, data_dir),
+    )
+    return wh.finished("load_record").select(*LOAD_RECORD_COLUMNS)
+
+
 def feed_document_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fetched document that cannot be loaded, with the reason."""
     return quarantine(parse_documents(spread_documents(tables.feed_fetches(spark, data_dir))))

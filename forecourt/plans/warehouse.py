@@ -3,6 +3,10 @@
 * ``snapshots``        - every feed's daily snapshot rows, one folder per feed
   (``feed=<code>``) and load date; each row also carries the document it
   came from (source_url, fetch_id) and the load that wrote it (load_id).
+* ``load_record``      - one row per document loaded or skipped, with the rows it added.
+* ``loads``            - the finished loads; rows of any other load are not read.
+* ``fetch_log``        - every answer to a request for a feed document.
+* ``lookup_log``       - every answer to a postcode lookup request.
 * ``prices``           - the consolidated all-brand history, by load date.
 * ``postcode_details`` - the postcode dimension (resolved postcodes).
 * ``postcode_rejects`` - postcodes that did not resolve, by run date.
@@ -17,9 +21,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.plans.store import TableStore, scratch_path
-from forecourt.schema import DIMENSION_DDL, SNAPSHOT_DDL
+from forecourt.schema import DIMENSION_DDL, FEED_SNAPSHOT_COLUMNS, SNAPSHOT_DDL
 
 STORED_SNAPSHOT_DDL = (
     "feed string, " + SNAPSHOT_DDL + ", source_url string, fetch_id bigint, load_id string"
@@ -27,6 +32,20 @@ STORED_SNAPSHOT_DDL = (
 
 TABLES = {
     "snapshots": (STORED_SNAPSHOT_DDL, ["feed", "Dateofoccurance"]),
+    "load_record": (
+        "fetch_id bigint, feed string, source_url string, n_stations bigint, outcome string, "
+        "n_stored bigint, load_id string, run_date date",
+        ["run_date"],
+    ),
+    "loads": ("load_id string, finished_at timestamp", []),
+    "fetch_log": (
+        "fetch_id bigint, feed string, source_url string, fetched_at timestamp, status int, "
+        "body string, run_date date",
+        ["run_date"],
+    ),
+    "lookup_log": (
+        "lookup_id bigint, postcode string, requested_at timestamp, status int, body string", []
+    ),
     "prices": (SNAPSHOT_DDL, ["Dateofoccurance"]),
     "postcode_details": (DIMENSION_DDL, []),
     "postcode_rejects": (DIMENSION_DDL, []),
@@ -68,8 +87,16 @@ class Warehouse(TableStore):
         """An empty warehouse in a new folder below the checkpoint folder."""
         return cls(spark, scratch_path(spark, purpose))
 
+    def finish_load(self, load_id: str) -> None:
+        """Make a load's rows visible: one row in one file, so it is there whole or not at all."""
+        done = self.spark.range(1).select(F.lit(load_id).alias("load_id"),
+                                          F.current_timestamp().alias("finished_at"))
+        done.coalesce(1).write.mode("append").parquet(self.path("loads"))
+
+    def finished(self, name: str) -> DataFrame:
+        """Rows of a table that finished loads wrote; those of a load that stopped halfway are left out."""
+        return self.read(name).join(self.read("loads").select("load_id").distinct(), "load_id", "left_semi")
+
     def snapshot_rows(self) -> DataFrame:
         """Stored snapshot rows: feed code plus the eleven columns."""
-        from forecourt.schema import FEED_SNAPSHOT_COLUMNS
-
-        return self.read("snapshots").select(*FEED_SNAPSHOT_COLUMNS)
+        return self.finished("snapshots").select(*FEED_SNAPSHOT_COLUMNS)

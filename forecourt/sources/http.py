@@ -48,13 +48,14 @@ def fetch_all(requests: DataFrame, url_col: str = "url", transport: Transport |
         import urllib.request
 
         def standard_transport(url, limit):
-            req = urllib.request.Request(url, headers={"Accept": "application/json"})
             try:
-                with urllib.request.urlopen(req, timeout=limit) as resp:
-                    return resp.status, resp.read().decode("utf-8", "replace"), None
-            except urllib.error.HTTPError as e:
-                body = e.read().decode("utf-8", "replace") if e.fp is not None else None
-                return e.code, body, None
+                req = urllib.request.Request(url, headers={"Accept": "application/json"})
+                try:
+                    answer = urllib.request.urlopen(req, timeout=limit)
+                except urllib.error.HTTPError as e:
+                    answer = e
+                with answer:
+                    return answer.status, answer.read().decode("utf-8", "replace"), None
             except urllib.error.URLError as e:
                 final = isinstance(e.reason, socket.gaierror)
                 return None, None, ("final " if final else "") + f"{type(e.reason).__name__}: {e.reason}"

@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
+
 from forecourt.plans.ingest import ingest_documents
 from forecourt.plans.store import scratch_path
 from forecourt.plans.warehouse import Warehouse
@@ -59,3 +61,38 @@ def test_stream_in_fetch_order_with_restarts(spark):
     assert "A9" not in {r["site_id"] for r in wh.snapshot_rows().collect()}
     reasons = {r["fetch_id"]: r["reason"] for r in wh.read("feed_quarantine").collect()}
     assert reasons == {11: "status"}
+
+
+def test_half_stored_load_is_not_read_and_is_repeated(spark, monkeypatch):
+    wh = Warehouse.fresh(spark, "ingest-stop")
+    fetches, feeds = fx.fetches(spark), fx.feeds(spark)
+    ingest_documents(wh, fetches, feeds, run_date=fx.DAY1)
+    for step in ("append", "finish_load"):
+        whole = getattr(Warehouse, step)
+
+        def stop(self, *args, whole=whole, step=step):
+            if step == "finish_load" or args[0] == "load_record":
+                raise RuntimeError("made-up stop")
+            return whole(self, *args)
+
+        with monkeypatch.context() as m:
+            m.setattr(Warehouse, step, stop)
+            with pytest.raises(RuntimeError):
+                ingest_documents(wh, fetches, feeds, run_date=fx.DAY2)
+        assert wh.snapshot_rows().count() == 8
+    assert wh.read("snapshots").count() == 8 + 3 + 3
+    assert ingest_documents(wh, fetches, feeds, run_date=fx.DAY2).count() == 3
+    assert wh.snapshot_rows().count() == 11 and wh.finished("load_record").count() == 4
+
+
+def test_document_without_a_kept_station_counts_as_loaded(spark):
+    """No station of the made-up document has an allowed brand, and its feed-day takes no other fetch of it."""
+    wh = Warehouse.fresh(spark, "ingest-nothing-kept")
+    at = dt.datetime(2024, 3, 1, 6)
+    other, shell = ({"stations": [{"site_id": "G1", "brand": b}]} for b in ("Other", "Shell"))
+    first, second = ((k, "gamma", "https://gamma.invalid/1", fx.DAY1, at + dt.timedelta(hours=k), 200, json.dumps(d))
+                     for k, d in enumerate((other, shell)))
+    assert ingest_documents(wh, fx.fetches(spark, [first]), fx.feeds(spark)).count() == 0
+    assert ingest_documents(wh, fx.fetches(spark, [second]), fx.feeds(spark)).count() == 0
+    record = wh.finished("load_record").select("fetch_id", "outcome", "n_stations", "n_stored").collect()
+    assert [tuple(r) for r in record] == [(0, "loaded", 1, 0)]
