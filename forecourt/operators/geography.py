@@ -102,6 +102,20 @@ def enrich_prices(prices: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return j.filter(usable).select(*SNAPSHOT_COLUMNS, *GEO_COLUMNS)
 
 
+def enrich_from_outcomes(prices: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Price rows with the geography and outcome of their postcode in the lookup log.
+
+    ``outcomes``: see ``operators.lookups.outcomes``.  Rejected postcodes lose
+    their rows; a postcode never asked for is 'pending'; rows without a
+    postcode have no outcome.
+    """
+    decided = outcomes.select(F.col("postcode").alias("_key"), *GEO_COLUMNS, "outcome")
+    keyed = prices.withColumn("_key", spread_null_key("postcode", *prices.columns))
+    outcome = F.when(F.col("postcode").isNotNull(), F.coalesce("outcome", F.lit("pending")))
+    return keyed.join(decided, "_key", "left").withColumn("outcome", outcome).filter(
+        ~F.coalesce(F.col("outcome") == "rejected", F.lit(False))).select(*SNAPSHOT_COLUMNS, *GEO_COLUMNS, "outcome")
+
+
 def purge_rejected(prices: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Price rows whose postcode is NULL or resolves; column order kept.
 

@@ -259,3 +259,25 @@ def price_index(snapshots: DataFrame, base: float = 100.0) -> DataFrame:
         "grade", "Dateofoccurance",
         (F.lit(base) * F.exp(F.sum(F.coalesce("_lr", F.lit(0.0))).over(running))).alias("price_index"),
         "n_relatives", "n_stations")
+
+
+def daily_series(snapshots: DataFrame) -> DataFrame:
+    """Each station's price per grade for every day from its first to its last priced day.
+
+    A price between 0 and 5 was published in pounds and counts a hundredfold.
+    A day without a plausible price carries the last one on: ``observed`` is
+    false and ``days_old`` counts the days since.
+    """
+    def pence(grade: str):
+        return F.when((F.col(grade) > 0) & (F.col(grade) < 5), F.col(grade) * 100).otherwise(F.col(grade))
+
+    days = by_station(snapshots).groupBy(*STATION, "Dateofoccurance").agg(
+        *[F.min(counted_price(pence(g))).alias(g) for g in GRADES])
+    priced = days.select(*STATION, F.col("Dateofoccurance").alias("_from"), F.explode(F.array(*[
+        F.struct(F.lit(g).alias("grade"), F.col(g).alias("price")) for g in GRADES])).alias("_g")).select(
+        *STATION, "_from", "_g.*").filter(F.col("price").isNotNull())
+    after = F.lead("_from").over(Window.partitionBy(*STATION, "grade").orderBy("_from"))
+    until = F.coalesce(F.date_sub(after, 1), F.col("_from"))
+    filled = priced.withColumn("_until", until).withColumn("day", F.explode(F.sequence("_from", "_until")))
+    return filled.select(*STATION, "grade", "day", "price", (F.col("day") == F.col("_from")).alias("observed"),
+                         F.datediff("day", "_from").alias("days_old"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import as_date
 from forecourt.operators import geography as geo
-from forecourt.operators import history
+from forecourt.operators import history, lookups
 from forecourt.plans.store import cut_lineage, for_write
 from forecourt.plans.warehouse import Warehouse
 from forecourt.schema import DIMENSION_COLUMNS
@@ -273,3 +273,19 @@ def enrich_postcodes_incremental(spark: SparkSession, data_dir: str,
 def enrich_incremental_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dimension and reject rows after incremental runs over every load date from empty tables."""
     return replay_incremental(tables.price_snapshots(spark, data_dir), _gazetteer(spark, data_dir))
+
+
+def enriched_prices_from_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The consolidated history with the lookup service's answers instead of the directory's.
+
+    Prices of rejected postcodes go; those whose postcode is still pending stay
+    and are stored in a table of their own too.
+    """
+    wh = Warehouse.fresh(spark, "lookup-enriched")
+    rows = geo.enrich_from_outcomes(_history(spark, data_dir), lookups.outcomes(tables.postcode_lookups(spark, data_dir)))
+    for name in ("lookup_enriched", "lookup_pending"):
+        wh.create_if_absent(name)
+    wh.overwrite("lookup_enriched", rows)
+    stored = wh.read("lookup_enriched").select(*rows.columns)
+    wh.overwrite("lookup_pending", stored.filter("outcome = 'pending'"))
+    return stored

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import as_date, utc_date
+from forecourt.operators import documents
 from forecourt.operators import ingest as ops
 from forecourt.plans.store import cut_lineage
 from forecourt.plans.warehouse import Warehouse
@@ -249,3 +250,21 @@ def feed_fetch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_latency(tables.feed_fetches(spark, data_dir)).select(
         "feed", "run_date", "attempts", "accepted", "documents", "first_accepted_at",
         "last_used_at", "late")
+
+
+def missing_feed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed documents still missing for each run date, so that they can be fetched again."""
+    docs = parse_documents(spread_documents(tables.feed_fetches(spark, data_dir))).drop("body")
+    return documents.missing_documents(tables.read_table(spark, data_dir, "feed_endpoints"), docs)
+
+
+def feed_document_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and stations of the used documents per feed and run date, to size ingest partitions."""
+    docs = parse_documents(spread_documents(tables.feed_fetches(spark, data_dir)))
+    return documents.document_sizes(docs.withColumn("n_bytes", F.octet_length("body")).drop("body"))
+
+
+def intraday_price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prices that a feed corrected after its first document of the day, which loading once never stores."""
+    docs = parse_documents(spread_documents(tables.feed_fetches(spark, data_dir))).drop("body")
+    return documents.price_revisions(docs)

@@ -640,3 +640,113 @@ SELECT CASE WHEN City IS NOT NULL THEN 'resolved' ELSE 'rejected' END AS outcome
        postcode AS Postcode, City, country, region, d AS dateofevent
 FROM cand
 """
+
+# The fetch used for each document and run date: the earliest accepted one.
+_USED_DOCUMENTS = f"""
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source_url, run_date ORDER BY fetched_at, fetch_id) AS rn
+               FROM ({_FETCH_OUTCOMES}) o WHERE reason IS NULL) u
+WHERE rn = 1
+"""
+
+DOCUMENT_LOAD_RECORD = f"""
+SELECT u.fetch_id, u.feed, u.source_url, u.run_date, u.n_stations,
+       CASE WHEN s.feed IS NULL THEN 'loaded' ELSE 'skipped' END AS outcome,
+       CAST(CASE WHEN s.feed IS NULL THEN coalesce(k.n, 0) ELSE 0 END AS BIGINT) AS n_stored
+FROM ({_USED_DOCUMENTS}) u
+LEFT JOIN (SELECT DISTINCT feed, Dateofoccurance FROM price_snapshots) s
+  ON s.feed = u.feed AND s.Dateofoccurance = u.run_date
+LEFT JOIN (SELECT fetch_id, count(*) AS n FROM ({_USED_ROWS}) r GROUP BY fetch_id) k ON k.fetch_id = u.fetch_id
+"""
+
+_STORED_ROWS = f"SELECT feed, {_SNAPSHOT_COLS} FROM price_snapshots UNION ALL {INGEST_ALL_FETCHES}"
+
+LPG_COLUMN_BACKFILL = f"""
+WITH u AS (SELECT feed, run_date, json_extract(body, '$.stations[' || pos || ']') AS e
+           FROM (SELECT *, unnest(range(n_stations)) AS pos FROM ({_USED_DOCUMENTS}) d) x),
+v AS (SELECT feed, run_date, json_extract_string(e, '$.site_id') AS site_id,
+             min({_json_number('e', '$.prices.LPG')}) AS LPG FROM u GROUP BY ALL)
+SELECT s.*, v.LPG FROM ({_STORED_ROWS}) s
+LEFT JOIN v ON v.feed = s.feed AND v.run_date = s.Dateofoccurance AND v.site_id = s.site_id
+"""
+
+BUILD_WAREHOUSE = f"""
+WITH s AS ({_STORED_ROWS}),
+k AS (SELECT s.postcode, d.admin_district AS city FROM (SELECT DISTINCT postcode FROM s) s
+      LEFT JOIN postcode_directory d ON d.postcode = s.postcode),
+p AS (SELECT DISTINCT s.* EXCLUDE (feed) FROM s
+      WHERE postcode IS NULL OR postcode IN (SELECT postcode FROM k WHERE city IS NOT NULL))
+SELECT lower(f.snapshot_table) AS table_name, count(s.feed) AS n_rows, 11 AS n_columns, max(s.Dateofoccurance) AS last_date
+FROM retailer_feeds f LEFT JOIN s ON s.feed = f.feed GROUP BY ALL
+UNION ALL SELECT 'priceofallbrand', count(*), 11, max(Dateofoccurance) FROM p
+UNION ALL SELECT 'postcodedetails', count(*), 5, NULL FROM k WHERE city IS NOT NULL
+UNION ALL SELECT 'nullvalues', count(*), 5, CASE WHEN count(*) > 0 THEN DATE '2024-12-31' END FROM k WHERE city IS NULL
+"""
+
+MISSING_FEED_DOCUMENTS = f"""
+WITH o AS (SELECT *, row_number() OVER (PARTITION BY source_url, run_date ORDER BY fetched_at DESC, fetch_id DESC) AS rn
+           FROM ({_FETCH_OUTCOMES}) x),
+a AS (SELECT source_url, run_date, count(*) AS n, bool_or(reason IS NULL) AS ok,
+             max(status) FILTER (WHERE rn = 1) AS last_status FROM o GROUP BY ALL)
+SELECT e.source_url, e.feed, d.run_date, CAST(coalesce(a.n, 0) AS BIGINT) AS n_attempts, a.last_status
+FROM feed_endpoints e CROSS JOIN (SELECT DISTINCT run_date FROM feed_fetches) d
+LEFT JOIN a ON a.source_url = e.source_url AND a.run_date = d.run_date
+WHERE NOT coalesce(a.ok, FALSE)
+"""
+
+FEED_DOCUMENT_SIZE_REPORT = f"""
+SELECT feed, run_date, count(*) AS n_documents, CAST(sum(strlen(body)) AS BIGINT) AS total_bytes,
+       CAST(max(strlen(body)) AS BIGINT) AS max_bytes, CAST(sum(n_stations) AS BIGINT) AS n_stations,
+       CAST(max(n_stations) AS BIGINT) AS max_stations
+FROM ({_USED_DOCUMENTS}) u GROUP BY feed, run_date
+"""
+
+INTRADAY_PRICE_REVISIONS = f"""
+WITH v AS (SELECT *, row_number() OVER w AS up, count(*) OVER (PARTITION BY source_url, run_date) AS n
+           FROM ({_FETCH_OUTCOMES}) o WHERE reason IS NULL
+           WINDOW w AS (PARTITION BY source_url, run_date ORDER BY fetched_at, fetch_id)),
+f AS (SELECT x.*, v.up = 1 AS is_first FROM ({_FLAT}) x JOIN v ON v.fetch_id = x.fetch_id
+      WHERE v.n > 1 AND v.up IN (1, v.n) AND x.site_id IS NOT NULL),
+g AS (SELECT source_url, run_date, feed, fetched_at, site_id, is_first, min(B7) AS B7, min(E5) AS E5, min(SDV) AS SDV, min(E10) AS E10
+      FROM f GROUP BY ALL),
+u AS (SELECT *, unnest(['B7', 'E5', 'SDV', 'E10']) AS grade, unnest([B7, E5, SDV, E10]) AS price FROM g)
+SELECT b.source_url, b.run_date, b.site_id, b.grade, b.feed, a.price AS old_price, b.price AS new_price, b.fetched_at AS revised_at
+FROM u a JOIN u b USING (source_url, run_date, site_id, grade)
+WHERE a.is_first AND NOT b.is_first AND a.price IS DISTINCT FROM b.price
+"""
+
+STATION_DAILY_PRICE_SERIES = """
+WITH g AS (SELECT feed, site_id, Dateofoccurance AS day, unnest(['B7', 'E5', 'SDV', 'E10']) AS grade, unnest([B7, E5, SDV, E10]) AS p
+           FROM price_snapshots WHERE site_id IS NOT NULL),
+r AS (SELECT * EXCLUDE (p), CASE WHEN p > 0 AND p < 5 THEN p * 100 ELSE p END AS price FROM g),
+d AS (SELECT feed, site_id, grade, day, min(price) AS price FROM r
+      WHERE price BETWEEN 50 AND 300 AND NOT isnan(price) GROUP BY ALL),
+e AS (SELECT feed, site_id, grade, min(day) AS first_day, max(day) AS last_day FROM d GROUP BY ALL),
+c AS (SELECT feed, site_id, grade, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day FROM e)
+SELECT c.feed, c.site_id, c.grade, c.day, d.price, d.day = c.day AS observed, CAST(c.day - d.day AS INTEGER) AS days_old
+FROM c ASOF JOIN d ON d.feed = c.feed AND d.site_id = c.site_id AND d.grade = c.grade AND c.day >= d.day
+"""
+
+CHEAPEST_NEARBY_STATION = f"""
+WITH p AS (SELECT feed, site_id, latitude AS lat, longitude AS lon,
+                  row_number() OVER (PARTITION BY feed, site_id ORDER BY Dateofoccurance DESC, latitude, longitude) AS rn
+           FROM price_snapshots WHERE site_id IS NOT NULL AND latitude BETWEEN 49.8 AND 60.9 AND longitude BETWEEN -8.7 AND 1.8),
+s AS (SELECT c.*, p.lat, p.lon FROM ({STATION_CURRENT_PRICES}) c JOIN p ON p.feed = c.feed AND p.site_id = c.site_id AND p.rn = 1
+      WHERE c.last_date >= (SELECT max(Dateofoccurance) FROM price_snapshots) - 6),
+g AS (SELECT feed, site_id, lat, lon, unnest(['B7', 'E5', 'SDV', 'E10']) AS grade, unnest([B7, E5, SDV, E10]) AS price FROM s),
+n AS (SELECT a.feed, a.site_id, a.grade, b.price, b.feed AS rival_feed, b.site_id AS rival_site_id,
+             row_number() OVER (PARTITION BY a.feed, a.site_id, a.grade ORDER BY b.price, b.feed, b.site_id) AS rn,
+             count(*) OVER (PARTITION BY a.feed, a.site_id, a.grade) AS n
+      FROM g a JOIN g b ON a.grade = b.grade AND a.feed <> b.feed AND b.price IS NOT NULL
+       AND 2 * 6371 * asin(sqrt(sin(radians(b.lat - a.lat) / 2) ** 2
+             + cos(radians(a.lat)) * cos(radians(b.lat)) * sin(radians(b.lon - a.lon) / 2) ** 2)) <= 5)
+SELECT g.feed, g.site_id, g.grade, g.price, CAST(coalesce(n.n, 0) AS BIGINT) AS n_rivals, n.price AS min_price,
+       n.rival_feed, n.rival_site_id, g.price - n.price AS gap
+FROM g LEFT JOIN n ON n.feed = g.feed AND n.site_id = g.site_id AND n.grade = g.grade AND n.rn = 1
+WHERE g.price IS NOT NULL
+"""
+
+ENRICHED_PRICES_FROM_LOOKUPS = f"""
+SELECT c.*, o.City, o.country, o.region, CASE WHEN c.postcode IS NOT NULL THEN coalesce(o.outcome, 'pending') END AS outcome
+FROM ({CONSOLIDATED}) c LEFT JOIN ({LOOKUP_OUTCOMES}) o ON o.postcode = c.postcode
+WHERE coalesce(o.outcome, '') <> 'rejected'
+"""

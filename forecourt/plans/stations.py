@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import stations
+from forecourt.operators import nearby, stations
 from forecourt.plans.warehouse import Warehouse
 from forecourt.sources import tables
 
@@ -57,3 +57,17 @@ def station_openings_closings(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_index_by_grade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chained daily price index per grade from station-level day-to-day relatives."""
     return stations.price_index(tables.price_snapshots(spark, data_dir))
+
+
+def station_daily_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's daily prices without holes, stored partitioned by day."""
+    wh = Warehouse.fresh(spark, "station-series")
+    rows = stations.daily_series(tables.price_snapshots(spark, data_dir))
+    wh.create_if_absent("station_series")
+    wh.overwrite("station_series", rows)
+    return wh.read("station_series").select(*rows.columns)
+
+
+def cheapest_nearby_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's current prices beside the cheapest rival's within five kilometres."""
+    return nearby.cheapest_nearby(tables.price_snapshots(spark, data_dir))

@@ -84,7 +84,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
+def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that this process created in the same run."""
     fs, p = _fs(spark, path)
     fs.delete(p, True)
@@ -172,7 +172,7 @@ class TableStore:
         for_write(change(self.read(name)), parts).write.mode("overwrite").partitionBy(
             *parts).parquet(staging)
         self.overwrite(name, self.spark.read.schema(ddl).parquet(staging))
-        _remove_own_folder(self.spark, staging)
+        remove_own_folder(self.spark, staging)
 
     def columns(self, name: str) -> list[str]:
         ddl, _ = self._schemas[name]

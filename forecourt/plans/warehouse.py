@@ -16,6 +16,9 @@
 * ``gazetteer``        - lookup answers kept as a table.
 * ``station_current``  - one current row per station.
 * ``station_history``  - validity ranges of station attributes.
+* ``station_series``   - each station's daily prices without holes, by day.
+* ``lookup_enriched``, ``lookup_pending`` - prices with the lookup service's answers,
+  and those whose postcode has none yet, by load date.
 """
 
 from __future__ import annotations
@@ -71,6 +74,14 @@ TABLES = {
         "valid_from date, valid_to date, is_current boolean",
         [],
     ),
+    "station_series": (
+        "feed string, site_id string, grade string, day date, price double, observed boolean, days_old int",
+        ["day"],
+    ),
+    "lookup_enriched": (
+        SNAPSHOT_DDL + ", City string, country string, region string, outcome string", ["Dateofoccurance"]
+    ),
+    "lookup_pending": (SNAPSHOT_DDL, ["Dateofoccurance"]),
 }
 
 

@@ -35,11 +35,12 @@ DIMENSION_DDL = (
 
 # A feed document read under a fixed schema.  Every numeric leaf is declared
 # as a string so that a number, a quoted number or junk never fails the
-# document; functions.numbers.json_number turns the leaf into a double.
+# document; functions.numbers.json_number turns the leaf into a double.  LPG is
+# read too, though the eleven columns leave it out.
 STATION_DDL = (
     "struct<site_id:string,brand:string,address:string,postcode:string,"
     "location:struct<latitude:string,longitude:string>,"
-    "prices:struct<B7:string,E10:string,E5:string,SDV:string>>"
+    "prices:struct<B7:string,E10:string,E5:string,SDV:string,LPG:string>>"
 )
 FEED_DOCUMENT_DDL = (
     f"struct<last_updated:string,stations:array<{STATION_DDL}>,_corrupt_record:string>"

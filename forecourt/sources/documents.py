@@ -42,7 +42,8 @@ _STATION_FROM_VARIANT = (
     " named_struct('B7', try_variant_get(e, '$.prices.B7', 'string'),"
     " 'E10', try_variant_get(e, '$.prices.E10', 'string'),"
     " 'E5', try_variant_get(e, '$.prices.E5', 'string'),"
-    " 'SDV', try_variant_get(e, '$.prices.SDV', 'string'))))"
+    " 'SDV', try_variant_get(e, '$.prices.SDV', 'string'),"
+    " 'LPG', try_variant_get(e, '$.prices.LPG', 'string'))))"
 )
 
 

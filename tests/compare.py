@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["retailer_feeds", "feed_fetches", "price_snapshots", "postcode_directory", "postcode_lookups"]
+TABLES = ["retailer_feeds", "feed_endpoints", "feed_fetches", "price_snapshots", "postcode_directory", "postcode_lookups"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -10,7 +10,7 @@ import os
 import pytest
 
 from forecourt.plans import (
-    checks, consolidate, daily, enrich, ingest, lookups, reference_sql, reports, stations,
+    catalog, checks, consolidate, daily, enrich, ingest, lookups, reference_sql, reports, stations,
 )
 from forecourt.streaming import consolidate as consolidate_streaming
 from forecourt.streaming import gazetteer as gazetteer_streaming
@@ -18,7 +18,7 @@ from forecourt.streaming import ingest as ingest_streaming
 from tests.compare import diff, duck, duck_rows, same, spark_rows
 from tests.conftest import data_root
 
-MODULES = [ingest, consolidate, enrich, daily, reports, checks, stations, lookups]
+MODULES = [catalog, ingest, consolidate, enrich, daily, reports, checks, stations, lookups]
 
 JOBS = {
     name: getattr(m, name)
