@@ -119,12 +119,13 @@ def current_prices(snapshots: DataFrame) -> DataFrame:
 def merge_current(current: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Upsert newly loaded snapshot rows into a current-price table by station.
 
-    A station's row is replaced only by a later day; an older day never wins.
+    A later day replaces a station's row, an older one never does.  Rows of the
+    day it already has are combined with it, so a day may arrive in parts.
     """
-    incoming = current_prices(new_rows)
-    both = current.unionByName(incoming)
-    pick = F.max(F.struct("last_date", "brand", "address", "postcode", *GRADES)).alias("_r")
-    return both.groupBy(*STATION).agg(pick).select(*STATION, "_r.*")
+    both = current.unionByName(current_prices(new_rows))
+    days = both.groupBy(*STATION, F.col("last_date").alias("Dateofoccurance")).agg(
+        *[F.min(g).alias(g) for g in GRADES], F.min(F.struct("brand", "address", "postcode")).alias("attrs"))
+    return current_from_days(days)
 
 
 def _versions(items: DataFrame) -> DataFrame:

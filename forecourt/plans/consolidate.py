@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from forecourt.operators import history
 from forecourt.plans.warehouse import Warehouse
 from forecourt.sources import tables
 
+log = logging.getLogger(__name__)
+
 
 def rebuild_prices(wh: Warehouse, snapshots: DataFrame) -> int:
     """Replace the consolidated table with the distinct union of all snapshot rows.
@@ -45,7 +48,8 @@ CONSOLIDATE_DAY = "2024-06-15"
 def consolidate_all_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the all-brand history as the distinct union of every feed's snapshot rows."""
     wh = Warehouse.fresh(spark, "consolidate")
-    rebuild_prices(wh, tables.price_snapshots(spark, data_dir))
+    n_rows = rebuild_prices(wh, tables.price_snapshots(spark, data_dir))
+    log.info("The consolidated history has %d rows", n_rows)
     return wh.read("prices")
 
 

@@ -42,8 +42,7 @@ def run_day(wh: Warehouse, run_date: _dt.date | str, fetches: DataFrame, feeds:
     if not wh.exists("postcode_details"):
         stored = wh.snapshot_rows() if prior is None else prior.unionByName(wh.snapshot_rows())
         wh.create_if_absent("prices")
-        enrich_full(wh, gazetteer, d - _dt.timedelta(days=1),
-                    keys_from=stored.filter(F.col("Dateofoccurance") < F.lit(d)))
+        enrich_full(wh, gazetteer, d - _dt.timedelta(days=1), keys_from=stored)
     ingest_documents(wh, fetches, feeds, prior=prior, run_date=d)
     day_rows = history.day_rows(wh.snapshot_rows(), d)
     if prior is not None:

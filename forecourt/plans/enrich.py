@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import as_date
 from forecourt.operators import geography as geo
 from forecourt.operators import history, lookups
-from forecourt.plans.store import cut_lineage, for_write
+from forecourt.plans.store import cut_lineage
 from forecourt.plans.warehouse import Warehouse
 from forecourt.schema import DIMENSION_COLUMNS
 from forecourt.sources import tables
@@ -57,9 +57,7 @@ def purge_prices(wh: Warehouse, dates: list[_dt.date] | None = None) -> list[_dt
     partial = sorted(r["Dateofoccurance"] for r in changed if r["all_hit"] == 0)
     if partial:
         kept = geo.remove_rejects(prices.filter(F.col("Dateofoccurance").isin(partial)), rejects)
-        for_write(kept, ["Dateofoccurance"]).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic").partitionBy("Dateofoccurance").parquet(
-            wh.path("prices"))
+        wh.replace_partitions("prices", kept)
     for d in emptied:
         wh.replace_partition("prices", "Dateofoccurance", d, prices.filter(F.lit(False)))
     return sorted(emptied + partial)

@@ -26,11 +26,17 @@ def stale_price_stations(spark: SparkSession, data_dir: str, min_days: int = STA
     return stations.stale_prices(tables.price_snapshots(spark, data_dir), min_days)
 
 
+def update_current_prices(wh: Warehouse, new_rows: DataFrame) -> None:
+    """Merge newly loaded snapshot rows into the stored current prices."""
+    wh.create_if_absent("station_current")
+    wh.rewrite("station_current", lambda current: stations.merge_current(current, new_rows))
+
+
 def station_current_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current row per station, stored as the current-price table.
 
-    Built in one pass from the history; ``operators.stations.merge_current``
-    upserts later days into the stored table.
+    Built in one pass from the history; ``update_current_prices`` merges what
+    is loaded afterwards.
     """
     wh = Warehouse.fresh(spark, "station-current")
     wh.create_if_absent("station_current")

@@ -154,6 +154,12 @@ class TableStore:
         target = f"{self.path(name)}/{column}={value.isoformat()}"
         for_write(rows.select(*data_cols), []).write.mode("overwrite").parquet(target)
 
+    def replace_partitions(self, name: str, rows: DataFrame) -> None:
+        """Overwrite only the partitions that ``rows`` has; each one's folder is swapped at commit."""
+        _, parts = self._schemas[name]
+        for_write(rows.select(*self.columns(name)), parts).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(self.path(name))
+
     def overwrite(self, name: str, rows: DataFrame) -> None:
         """Replace the whole table with ``rows`` (which must not read the table)."""
         ddl, parts = self._schemas[name]

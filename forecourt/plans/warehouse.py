@@ -14,6 +14,7 @@
 * ``price_quarantine`` - snapshot prices outside the plausible range.
 * ``enriched_prices``  - usable prices with City, country and region.
 * ``gazetteer``        - lookup answers kept as a table.
+* ``gazetteer_parts``  - every postcode's deciding answer, kept by a stream, by hash of the postcode.
 * ``station_current``  - one current row per station.
 * ``station_history``  - validity ranges of station attributes.
 * ``station_series``   - each station's daily prices without holes, by day.
@@ -64,6 +65,11 @@ TABLES = {
         SNAPSHOT_DDL + ", City string, country string, region string", ["Dateofoccurance"]
     ),
     "gazetteer": ("Postcode string, City string, country string, region string, canonical string", []),
+    "gazetteer_parts": (
+        "Postcode string, requested_at timestamp, lookup_id bigint, status int, City string, "
+        "country string, region string, canonical string, part int",
+        ["part"],
+    ),
     "station_current": (
         "feed string, site_id string, last_date date, brand string, address string, "
         "postcode string, B7 double, E5 double, SDV double, E10 double",

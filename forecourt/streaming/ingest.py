@@ -8,7 +8,6 @@ Documents that cannot be loaded are added to the quarantine table.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.plans.ingest import ingest_documents
@@ -21,8 +20,6 @@ from forecourt.streaming.runner import run_to_end, start
 def start_ingest(wh: Warehouse, fetches: DataFrame, feeds: DataFrame, checkpoint: str,
                  prior: DataFrame | None = None, available_now: bool = True):
     """Stream fetch-log rows into the snapshot tables."""
-    feeds = feeds.persist(StorageLevel.MEMORY_AND_DISK)
-
     def handle(batch: DataFrame, _batch_id: int) -> None:
         # Written once to the checkpoint folder, so the load runs as an adaptive batch job.
         ingest_documents(wh, cut_lineage(batch), feeds, prior=prior, incremental_quarantine=True)

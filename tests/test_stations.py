@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from forecourt.operators import stations
 from forecourt.sources import tables
 from tests.compare import diff, same, spark_rows
@@ -24,7 +26,10 @@ def test_merge_current_day_by_day(spark):
     split = days[len(days) // 2]
     current = stations.current_prices(snaps.filter(snaps.Dateofoccurance < split))
     for d in [x for x in days if x >= split]:
-        current = stations.merge_current(current, snaps.filter(snaps.Dateofoccurance == d)).checkpoint()
+        # Each day arrives in two loads.
+        for half in (0, 1):
+            rows = snaps.filter((snaps.Dateofoccurance == d) & (F.pmod(F.xxhash64(*snaps.columns), F.lit(2)) == half))
+            current = stations.merge_current(current, rows).checkpoint()
     # An older day arriving late never replaces a newer one.
     current = stations.merge_current(current, snaps.filter(snaps.Dateofoccurance == days[0]))
     want = spark_rows(stations.current_prices(snaps))

@@ -6,12 +6,16 @@ import datetime as dt
 import os
 import random
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from forecourt.operators import history, lookups
 from forecourt.plans.store import scratch_path
 from forecourt.plans.warehouse import Warehouse
 from forecourt.sources import tables
+from forecourt.streaming import gazetteer
 from forecourt.streaming.consolidate import start_consolidation
-from forecourt.streaming.gazetteer import start_gazetteer
+from forecourt.streaming.gazetteer import start_gazetteer, stored_gazetteer
 from forecourt.streaming.runner import run_to_end
 from tests.compare import diff, same, spark_rows
 from tests.conftest import data_root
@@ -79,7 +83,36 @@ def test_gazetteer_stream_ignores_late_older_answers(spark):
     for batch in batches:
         spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(folder)
         run_to_end(start_gazetteer(wh, _stream_source(spark, folder, source_schema), checkpoint))
-    got = {r["Postcode"]: r["City"] for r in wh.read("gazetteer").collect()}
+    got = {r["Postcode"]: r["City"] for r in stored_gazetteer(wh).collect()}
     assert got == {"A": "Ashby", "C": "New"}
     want = spark_rows(lookups.gazetteer(lookups.outcomes(spark.createDataFrame(rows, schema))))
-    assert same(spark_rows(wh.read("gazetteer")), want)
+    assert same(spark_rows(stored_gazetteer(wh)), want)
+
+
+def test_gazetteer_survives_a_failed_write(spark, monkeypatch, tmp_path):
+    """A made-up failure after the old part is gone and before the new one is there loses no postcode."""
+    schema = "lookup_id bigint, postcode string, requested_at timestamp, status int, body string"
+    body = '{"status": 200, "result": {"postcode": "P", "admin_district": "Ashby"}}'
+    folder = scratch_path(spark, "lookups")
+    wh = Warehouse.fresh(spark, "stream-gazetteer-failure")
+    monkeypatch.setattr(gazetteer, "PARTS", 1)
+
+    def run(k):
+        row = (k, f"P{k}", dt.datetime(2024, 1, k), 200, body)
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(folder)
+        source = _stream_source(spark, folder, spark.createDataFrame([], schema).schema)
+        run_to_end(start_gazetteer(wh, source, wh.path("_checkpoints/gazetteer")))
+
+    run(1)
+
+    def fail(self, name, rows):
+        part = wh.path(name).removeprefix("file:") + "/part=0"
+        os.rename(part, str(tmp_path / "gone"))
+        raise RuntimeError("made-up failure")
+
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, "replace_partitions", fail)
+        with pytest.raises(StreamingQueryException):
+            run(2)
+    run(3)
+    assert {r["Postcode"] for r in stored_gazetteer(wh).collect()} == {"P1", "P2", "P3"}
