@@ -27,6 +27,8 @@ BLOCKS = frozenset(
 )
 #: Elements whose text is never shown as text.
 HIDDEN = frozenset("script style template noscript head title svg canvas iframe object select option textarea button".split())
+#: Elements that a page's head may hold; any other begins the body.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end where the next of their kind begins.
@@ -40,6 +42,8 @@ _OTHER = re.compile(
     r"tags|pagination|pager|toolbar|disclaimer|copyright)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: Says how a page is laid out around an element, not what the element is.
+_LAYOUT = re.compile(r"(?:^|(?<=\s))(?:has|with|without|no)-\S*", re.IGNORECASE)
 _CONTENT = re.compile(r"(?:^|[\s_-])(?:article|post|entry|story|content|main|body)(?=$|[\s_-])", re.IGNORECASE)
 
 
@@ -60,6 +64,11 @@ class _Blocks(HTMLParser):
         self.open: list[tuple[str, float, int, bool]] = [("", 0.0, 0, False)]
         self.parts: list[str] = []
         self.links = self.linked = self.elements = 0
+        self.in_head = False
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a declaration such as ``<![if IE]>``, however odd, up to its end."""
+        return self.rawdata.find(">", i) + 1 or -1
 
     def updatepos(self, i: int, j: int) -> int:
         """Line numbers aren't needed."""
@@ -73,6 +82,9 @@ class _Blocks(HTMLParser):
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.in_head and tag not in IN_HEAD:
+            self.handle_endtag("head")
+        self.in_head = self.in_head or tag == "head"
         if tag == "a":
             self.links += 1
         elif tag == "br":
@@ -98,6 +110,8 @@ class _Blocks(HTMLParser):
         self.open.append((tag, weight, self.elements, hidden or tag in HIDDEN or any(k == "hidden" for k, _ in attrs)))
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "head":
+            self.in_head = False
         if tag == "a":
             self.links = max(0, self.links - 1)
         for at in range(len(self.open) - 1, 0, -1):
@@ -118,7 +132,7 @@ class _Blocks(HTMLParser):
 
 
 def _names(attrs: list[tuple[str, str | None]]) -> str:
-    return " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+    return _LAYOUT.sub("", " ".join(v for k, v in attrs if v and k in ("class", "id", "role")))
 
 
 def preference(block: Block) -> float:
@@ -200,6 +214,10 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``page_id, url, text, n_chars`` for every page; null, empty and textless pages have an empty text."""
+    """``page_id, url, text, n_chars`` for every page; null, empty and textless pages have an empty text.
+
+    Rows that repeat a page are read like any others.  A page is read whole, in
+    one task, however long it is.
+    """
     rows = pages.select(F.col(id_col).cast("long"), F.col(url_col).cast("string"), F.col(html_col).cast("string"))
     return rows.mapInArrow(_extract, "page_id long, url string, text string, n_chars long")

@@ -67,20 +67,30 @@ def _fingerprints(lines: Column) -> Column:
 
 
 def _extended(own: Column, first: Column, at: Column, start: Column, span: Column) -> Column:
-    """Places in ``own`` of the run around ``at`` that agrees with ``first`` around ``start``."""
+    """Places in ``own`` of the run around ``at`` that agrees with ``first`` around ``start``.
+
+    None if the ``span`` lines themselves differ, as they do in another row that repeats the id.
+    """
     differs = lambda k: ~F.coalesce(F.get(own, at + k) == F.get(first, start + k), F.lit(False))
-    after = F.filter(F.sequence(span, span + REACH), differs)
+    after = F.filter(F.sequence(F.lit(0), span + REACH), differs)
     before = F.filter(F.sequence(F.lit(1), F.lit(REACH + 1)), lambda k: differs(-k))
     right = F.coalesce(F.get(after, F.lit(0)), span + REACH + 1)
     left = F.coalesce(F.get(before, F.lit(0)), F.lit(REACH + 2))
-    return F.sequence(at - left + 1, at + right - 1)
+    return F.when(right >= span, F.sequence(at - left + 1, at + right - 1)).otherwise(F.array().cast("array<int>"))
+
+
+def _version(text: str) -> Column:
+    return F.xxhash64(F.col(text).cast("string"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, gone``: per document with repeated passages, the places of the lines to delete."""
+    """``id, version, gone``: per document with repeated passages, the places of the lines to delete.
+
+    ``version`` is a checksum of the text, for rows that repeat an id.
+    """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     known = rows.where("id is not null and text <> ''")
-    hashed = cut_lineage(known.select("id", F.transform(_lines(F.col("text")), _hash).alias("lines")))
+    hashed = cut_lineage(known.select("id", _version("text").alias("version"), F.transform(_lines(F.col("text")), _hash).alias("lines")))
     marks = hashed.select("id", F.inline(_bound(F.col("lines"), _fingerprints)))
     firsts = marks.groupBy("mark").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
     firsts = cut_lineage(firsts.where("n > 1").select("mark", F.col("first.id").alias("first"), F.col("first.at").alias("start")))
@@ -93,11 +103,13 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     source = hashed.select(F.col("id").alias("first"), F.col("lines").alias("source"))
     runs = matches.join(hashed, "id").join(source, "first").select(
         "id",
+        "version",
         F.array_distinct(
             F.flatten(F.transform("matches", lambda m: _extended(F.col("lines"), F.col("source"), m["at"], m["start"], m["span"])))
         ).alias("gone"),
     )
-    return runs.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
+    runs = runs.where(F.size("gone") > 0)
+    return runs.groupBy("id", "version").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -106,16 +118,16 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     Adds ``lines_removed`` (replacing a column of that name).  The first copy,
     by id and place, always stays; a document that is one whole copy becomes
     an empty text.  Lines too short to be a passage stay, as do null and empty
-    texts and rows with a null id.  Rows that repeat an id keep their text
-    unless an earlier id has it.
+    texts and rows with a null id.  Rows that repeat an id are each cut
+    by their own text, and equal rows alike.
     """
-    gone = repeated_lines(docs, id_col, text_col).select(F.col("id").alias("_repeats_of"), F.col("gone").alias("_repeated"))
+    gone = repeated_lines(docs, id_col, text_col).select(F.col("id").alias("_repeats_of"), F.col("version").alias("_version"), F.col("gone").alias("_repeated"))
     lines = _lines(F.col(text_col))
     places = lambda x: F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("_repeated"))
     rest = _bound(lines, lambda x: F.array_join(F.transform(places(x), lambda i: F.get(x, i)), ""))
     return (
-        docs.join(gone, F.col(id_col).cast("long") == F.col("_repeats_of"), "left")
+        docs.join(gone, (F.col(id_col).cast("long") == F.col("_repeats_of")) & (_version(text_col) == F.col("_version")), "left")
         .withColumn(text_col, F.when(F.col("_repeated").isNull(), F.col(text_col)).otherwise(rest))
         .withColumn("lines_removed", F.coalesce(F.size("_repeated"), F.lit(0)))
-        .drop("_repeats_of", "_repeated")
+        .drop("_repeats_of", "_version", "_repeated")
     )

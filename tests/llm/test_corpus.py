@@ -285,3 +285,19 @@ def test_minimum_cut_is_cheapest():
         price = lambda keep: sum(c for c, k in zip(costs, keep, strict=True) if c > 0 and not k) - sum(c for c, k in zip(costs, keep, strict=True) if c < 0 and k) + sum(w for a, b, w in edges if keep[a] != keep[b])
         best = min(price([bool(m >> k & 1) for k in range(7)]) for m in range(128))
         assert price(minimum_cut(costs, edges)) == pytest.approx(best)
+
+
+def test_rows_that_repeat_an_id_keep_their_own_text(spark):
+    copied, own = sentences(31, 8), sentences(32, 8)
+    rows = [(1, copied), (5, copied), (5, own), (5, own)]
+    df = without_repeated_lines(spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA))
+    assert sorted((r["doc_id"], r["text"]) for r in df.collect()) == sorted([(1, copied), (5, ""), (5, own), (5, own)])
+
+
+@pytest.mark.parametrize("odd", ["<![foo[x]]>", "<![ x>", "<![CDATA[ x ]]>", "<!doctype html><!-- -- -->", "<![if IE]>"])
+def test_main_text_of_odd_pages(odd):
+    """Odd declarations, an unclosed head, and classes that describe the layout hide no text."""
+    text = "A paragraph of some length, with plain words and a full stop."
+    assert main_text(f"{odd}<p>{text}</p>") == text
+    assert main_text(f"<html><head><title>T</title><body>{odd}<p>{text}</p></body></html>") == text
+    assert main_text(f'<div class="content has-sidebar">{odd}<p>{text}</p></div><div class="sidebar">x</div>') == text
