@@ -199,17 +199,17 @@ def _candidate_counts(batches: Iterable[pa.RecordBatch], longest: int, candidate
         for size, (numbers, n) in enumerate(counts.runs(), start=1):
             if size == 1:
                 totals = np.bincount(codes[numbers[0]], n, len(names)).astype(np.int64)
-                yield _phrase_batch(languages, pa.array([""] * len(names)), 0, totals)
+                yield _phrase_batch(languages, pa.array([""] * len(names)), totals)
             places = _places(numbers, hashes)
             chosen = np.flatnonzero(candidates[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1)
             for part in np.array_split(chosen, len(chosen) // 100_000 + 1):
                 columns = [text.take(pa.array(numbers[k, part])) for k in range(size)]
                 phrase = pc.binary_join_element_wise(*columns, " ") if size > 1 else columns[0]
-                yield _phrase_batch(languages.take(pa.array(codes[numbers[0, part]])), phrase, size, n[part])
+                yield _phrase_batch(languages.take(pa.array(codes[numbers[0, part]])), phrase, n[part])
 
 
-def _phrase_batch(lang: pa.Array, phrase: pa.Array, size: int, n: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([lang, phrase, pa.array(np.full(len(n), size, np.int32)), pa.array(n)], names=["lang", "phrase", "size", "n"])
+def _phrase_batch(lang: pa.Array, phrase: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([lang, phrase, pa.array(n)], names=["lang", "phrase", "n"])
 
 
 def frequent_phrases(texts: DataFrame, min_count: int, longest: int = 3, shards: int = SHARDS) -> DataFrame:
@@ -229,9 +229,10 @@ def frequent_phrases(texts: DataFrame, min_count: int, longest: int = 3, shards:
     for r in frequent.toLocalIterator():
         bits[r["range"]] = np.frombuffer(r["bits"], np.uint8)
     candidates = spark.sparkContext.broadcast(bits.ravel())
-    counts = texts.mapInArrow(lambda b: _candidate_counts(b, longest, candidates.value), "lang string, phrase string, size int, n long")
-    total = counts.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n"))
-    return total.where((F.col("n") >= min_count) | (F.col("size") == 0))
+    counts = texts.mapInArrow(lambda b: _candidate_counts(b, longest, candidates.value), "lang string, phrase string, n long")
+    total = counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    size = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    return total.where((F.col("n") >= min_count) | (F.col("phrase") == "")).select("lang", "phrase", size.alias("size"), "n")
 
 
 def _words(start: int | str, size: str) -> F.Column:
@@ -280,7 +281,7 @@ def collocations(
 
     cuts = found.select("lang", "phrase", "size", "a", F.explode(F.expr("sequence(1, size - 1)")).alias("k"))
     cuts = cuts.withColumn("left", _words(1, "k")).withColumn("right", _words("k + 1", "size - k"))
-    parts = counted.where(F.col("size") > 0)
+    parts = counted.where((F.col("size") > 0) & (F.col("size") < longest))
     cuts = cuts.join(parts.select("lang", F.col("phrase").alias("left"), F.col("n").alias("l")), ["lang", "left"])
     cuts = cuts.join(parts.select("lang", F.col("phrase").alias("right"), F.col("n").alias("r")), ["lang", "right"])
     # Decimals of 38 digits hold these products exactly; the quotient never exceeds a million.
