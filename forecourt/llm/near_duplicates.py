@@ -12,17 +12,19 @@ confirmed on the full sets.
 Identical sets are one member from the start, and a large node links its
 members to a pivot, so a group of n copies costs about n comparisons and not
 n squared.  Members of large nodes that are still in another component after
-that are compared with all members of their node, by sketches of eight times
-as many tokens: most are copies with too many edits to be linked with any
-other, and only the longer sketch tells them from those just similar enough.
+that are compared on their full sets with all members of a similar size; most
+are copies with too many edits to be linked with any other.  These comparisons
+are dealt into cells of a bounded size, which any number of tasks can share.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,23 +33,23 @@ from forecourt.llm.words import shingles, word_hashes
 from forecourt.plans.store import cut_lineage
 
 TOKENS = 128
-WIDE_TOKENS = 1024
+#: Shingles on each side of a cell, the unit in which large groups are compared.
+CELL = 1 << 18
 _SEEDS = np.random.Generator(np.random.PCG64(7)).integers(1, 2**32, (2, TOKENS), dtype=np.uint32)
-_WIDE_SEEDS = np.random.Generator(np.random.PCG64(11)).integers(1, 2**32, (2, WIDE_TOKENS), dtype=np.uint32)
 _SKETCH = ("s0", "s1", "s2", "s3")
 
 
-def minwise_tokens(shingle_set: np.ndarray, seeds: np.ndarray = _SEEDS) -> np.ndarray:
+def minwise_tokens(shingle_set: np.ndarray) -> np.ndarray:
     """For each hash function, the smallest hash among the set's shingles.
 
     Hashes are scrambled in full: after the multiplication alone, the lowest
     bits of two shingles' hashes would agree for all functions or for none.
     """
     x = (shingle_set >> np.uint64(32)).astype(np.uint32)
-    least = np.full(seeds.shape[1], 0xFFFFFFFF, np.uint32)
-    block = (1 << 17) // len(least)
+    least = np.full(TOKENS, 0xFFFFFFFF, np.uint32)
+    block = (1 << 17) // TOKENS
     for start in range(0, len(x), block):
-        part = (x[start : start + block] ^ seeds[0][:, None]) * (seeds[1][:, None] | np.uint32(1))
+        part = (x[start : start + block] ^ _SEEDS[0][:, None]) * (_SEEDS[1][:, None] | np.uint32(1))
         part ^= part >> np.uint32(16)
         part *= np.uint32(0x85EBCA6B)
         part ^= part >> np.uint32(13)
@@ -88,17 +90,6 @@ def _sketch(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         )
 
 
-def _wide_sketch(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """(id, text) to (id, the low bits of a long row of minwise tokens)."""
-    for batch in batches:
-        tokens = [minwise_tokens(shingles(word_hashes(text.as_py()), size), _WIDE_SEEDS) for text in batch.column(1)]
-        bits = _low_bits(np.array(tokens, np.uint32).reshape(-1, WIDE_TOKENS))
-        offsets = np.arange(0, bits.size + 1, WIDE_TOKENS // 32, dtype=np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), pa.array(bits.ravel()))], names=["id", "bits"]
-        )
-
-
 def _sets(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """(id, text) to (id, sorted distinct shingle hashes), about a million hashes a batch."""
     for batch in batches:
@@ -253,7 +244,7 @@ def near_duplicates(
     sure = cut_lineage(_confirmed(links, texts, similarity, shingle_words).union(same))
     classes = cut_lineage(components(sure))
     if not unsettled.isEmpty():
-        more = _confirmed(_across(unsettled, classes, texts, similarity, shingle_words), texts, similarity, shingle_words)
+        more = _across(unsettled, classes, texts, similarity, shingle_words)
         classes = cut_lineage(components(sure.union(more)))
     out = sets.select("id", "n").join(classes.withColumnRenamed("node", "id"), "id", "left")
     component = F.coalesce("component", "id")
@@ -265,34 +256,81 @@ def near_duplicates(
     )
 
 
+def _cell_links(cell: pa.Table, similarity: float) -> pa.Table:
+    """Links between the members that ask and the others of one cell, by the exact sizes of their common sets.
+
+    Each asking member gets one link to every component it is linked with.
+    Common shingles are counted for some million pairs of occurrences at a time.
+    """
+    sides = []
+    for side in (cell.filter(cell["asks"]), cell.filter(pc.invert(cell["asks"]))):
+        own = pa.concat_arrays(side["own"].chunks) if side.num_rows else pa.array([], pa.list_(pa.int64()))
+        sides.append((side["id"].to_numpy(), side["component"].to_numpy(), own.value_lengths().to_numpy(), own.flatten().to_numpy()))
+    (x_id, x_part, x_n, x_all), (y_id, y_part, y_n, y_all) = sides
+    found = [np.empty((2, 0), np.int64)]
+    if len(x_id) and len(y_id):
+        order = np.argsort(x_all, kind="stable")
+        owner = np.repeat(np.arange(len(x_id)), x_n)[order]
+        values, first, times = np.unique(x_all[order], return_index=True, return_counts=True)
+        at = np.minimum(np.searchsorted(values, y_all), len(values) - 1)
+        hits = np.where(values[at] == y_all, times[at], 0)
+        ends = np.cumsum(y_n)
+        total = np.concatenate([[0], np.cumsum(hits)])
+        width = max(len(x_id), int((total[ends] - total[ends - y_n]).max()))
+        step = max(1, (1 << 22) // width)
+        for low in range(0, len(y_id), step):
+            high = min(low + step, len(y_id))
+            part = slice(ends[low] - y_n[low], ends[high - 1])
+            many = hits[part]
+            place = np.repeat(first[at[part]] - (np.cumsum(many) - many), many) + np.arange(many.sum())
+            row = np.repeat(np.repeat(np.arange(high - low), y_n[low:high]), many)
+            common = np.bincount(row * len(x_id) + owner[place], minlength=(high - low) * len(x_id)).reshape(high - low, -1)
+            alike = common >= similarity * (x_n[None, :] + y_n[low:high, None] - common)
+            y, x = np.nonzero(alike & (x_part[None, :] != y_part[low:high, None]))
+            _, one = np.unique(np.stack([x, y_part[low + y]]), axis=1, return_index=True)
+            found.append(np.stack([x_id[x[one]], y_id[low + y[one]]]))
+    links = np.concatenate(found, axis=1)
+    return pa.table({"a": links.max(axis=0), "b": links.min(axis=0)})
+
+
 def _across(large: DataFrame, classes: DataFrame, texts: DataFrame, similarity: float, size: int) -> DataFrame:
-    """Candidate links between different components within the large nodes that are left.
+    """Links between different components within the large nodes that are left, confirmed on full sets.
 
-    In each node the members outside its most frequent component meet all
-    members; those inside it are connected already.  Two members that share
-    several nodes are compared for the first of these only.
+    Nodes that share members form one crowd.  In each crowd the members
+    outside its most frequent component ask all members whose sets have a
+    similar size; those inside it are connected already.  A crowd is dealt
+    into cells of a bounded number of shingles, so no task holds it whole.
     """
-    of = classes.select(F.col("node").alias("id"), "component")
-    rows = large.select("node", "member", F.col("member.id").alias("id")).join(of, "id", "left")
-    rows = cut_lineage(rows.withColumn("component", F.coalesce("component", "id")))
-    counts = rows.groupBy("node", "component").count()
-    main = counts.groupBy("node").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
-    rows = cut_lineage(rows.join(main.where("parts > 1"), "node"))
-    places = rows.groupBy("id").agg(F.collect_set("node").alias("nodes"))
-    wide = texts.join(places, "id", "left_semi")
-    wide = wide.mapInArrow(lambda b: _wide_sketch(b, size), "id long, bits array<long>").dropDuplicates(["id"])
-    rows = cut_lineage(rows.join(wide.join(places, "id"), "id"))
-    x = rows.where("component <> main").select("node", F.struct("member", "component", "bits", "nodes").alias("x"))
-    y = rows.select("node", F.struct("member", "component", "bits", "nodes").alias("y"))
-    differing = F.aggregate(
-        F.array(*(F.lit(k) for k in range(0, WIDE_TOKENS // 32, 2))),
-        F.lit(0),
-        lambda total, k: total + _differing([F.get("x.bits", k), F.get("x.bits", k + 1)], [F.get("y.bits", k), F.get("y.bits", k + 1)]),
-    )
-    pairs = x.join(y, "node").where(
-        (F.col("x.component") != F.col("y.component"))
-        & _alike("x.member", "y.member", similarity)
-        & _agree(differing, WIDE_TOKENS, similarity)
-        & (F.array_min(F.array_intersect("x.nodes", "y.nodes")) == F.col("node"))
-    )
-    return _links(pairs, "x.member", "y.member", similarity)
+    crowds = components(large.select("member.id", F.col("pivot.id").alias("pivot"))).toDF("id", "crowd")
+    members = crowds.join(classes.toDF("id", "component"), "id", "left")
+    members = cut_lineage(members.withColumn("component", F.coalesce("component", "id")))
+    counts = members.groupBy("crowd", "component").count()
+    main = counts.groupBy("crowd").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("parts"))
+    members = members.join(main.where("parts > 1"), "crowd").withColumn("asks", F.col("component") != F.col("main"))
+    members = cut_lineage(members.select("id", "crowd", "component", "asks"))
+    own = texts.join(members, "id", "left_semi").mapInArrow(lambda b: _sets(b, size), "id long, own array<long>")
+    # sets that are similar enough lie in the same or in neighbouring bands of size
+    band = F.floor(F.log(F.size("own").cast("double")) * (0.999 / -math.log(similarity))) if similarity < 1 else F.size("own")
+    rows = cut_lineage(own.join(members, "id").withColumn("band", band.cast("long")))
+    asking = rows.where("asks")
+    asked = rows.withColumn("asks", F.lit(False)).withColumn("band", F.explode(F.array(*(F.col("band") + k for k in (-1, 0, 1)))))
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("crowd", "band").agg(F.ceil(F.sum(F.size("own")) / CELL).alias(name))
+
+    deal = cut_lineage(blocks(asking, "columns").join(blocks(asked, "rows"), ["crowd", "band"]))
+
+    def dealt(side: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
+        return side.join(deal, ["crowd", "band"]).select(
+            "crowd",
+            "band",
+            F.pmod(F.xxhash64("id"), own_axis).alias(own_axis),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_axis) - 1)).alias(other_axis),
+            "id",
+            "component",
+            "asks",
+            "own",
+        )
+
+    cells = dealt(asking, "columns", "rows").unionByName(dealt(asked, "rows", "columns"))
+    return cells.groupBy("crowd", "band", "columns", "rows").applyInArrow(lambda cell: _cell_links(cell, similarity), "a long, b long")

@@ -13,13 +13,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.llm import near_duplicates as near_duplicates_module
 from forecourt.llm.alignment import align
 from forecourt.llm.components import components
 from forecourt.llm.decontamination import benchmark_matches, without_benchmark
 from forecourt.llm.html_content import main_text, minimum_cut
 from forecourt.llm.language_model import discounts, language_model_scores
 from forecourt.llm.licenses import license_scan
-from forecourt.llm.near_duplicates import _SEEDS, _WIDE_SEEDS, minwise_tokens, near_duplicates
+from forecourt.llm.near_duplicates import TOKENS, minwise_tokens, near_duplicates
 from forecourt.llm.packing import TOKENIZER, OpenSequences, pack_documents
 from forecourt.llm.quality_rules import POLICIES, ablations, passes, quality_ledger
 from forecourt.llm.repeated_lines import without_repeated_lines
@@ -65,8 +66,10 @@ def test_near_duplicates_of_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_near_duplicates_among_copies_with_many_edits(spark):
-    """A large group of copies, many of them too changed to be linked with any other."""
+@pytest.mark.parametrize("cell", [near_duplicates_module.CELL, 2000])
+def test_near_duplicates_among_copies_with_many_edits(spark, monkeypatch, cell):
+    """A large group of copies, many of them too changed to be linked with any other, in one cell and in many."""
+    monkeypatch.setattr(near_duplicates_module, "CELL", cell)
     base, texts = words(40, 200), {}
     for k in range(120):
         own, drawn = list(base), np.random.default_rng(k)
@@ -97,11 +100,10 @@ def test_near_duplicates_of_short_texts(spark):
     assert [k for k in texts if got[k][0] != k - k % 2] == []
 
 
-@pytest.mark.parametrize("seeds", [_SEEDS, _WIDE_SEEDS])
-def test_low_bits_of_different_shingles_agree_by_chance(seeds):
+def test_low_bits_of_different_shingles_agree_by_chance():
     drawn = np.random.default_rng(6).integers(0, 2**63, (200, 2, 1), dtype=np.uint64)
-    agreeing = [np.mean((minwise_tokens(a, seeds) ^ minwise_tokens(b, seeds)) & 3 == 0) for a, b in drawn]
-    assert max(abs(share - 0.25) for share in agreeing) < 5 * (0.1875 / seeds.shape[1]) ** 0.5
+    agreeing = [np.mean((minwise_tokens(a) ^ minwise_tokens(b)) & 3 == 0) for a, b in drawn]
+    assert max(abs(share - 0.25) for share in agreeing) < 5 * (0.1875 / TOKENS) ** 0.5
 
 
 def test_components_follow_chains(spark):
