@@ -18,6 +18,7 @@ import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +31,15 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _NAMES = ("passw", "secret", "token", "api")
 
-_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
+_PERCENT = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
+_ESCAPES = re.compile(r"(?:%(?:25)*[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2})+")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}(?:\r?\n[\x20\t]*[A-Za-z0-9+/_-]+)*={0,2}")
 _BASE64_LINE = re.compile(r"[A-Za-z0-9+/_=-]+")
 _URL_SAFE = str.maketrans("-_", "+/")
 
 Span = tuple[int, int, int]
+#: Start and end in the text for each character of a layer.
+Places = tuple[np.ndarray, np.ndarray]
 
 
 def find_plain(text: str) -> list[Span]:
@@ -55,22 +59,43 @@ def _decoded(data: bytes) -> str:
     return data.decode("utf-8", "surrogateescape")
 
 
-def _replaced(text: str) -> tuple[str, list[tuple[int, int]]] | None:
-    """A text with its escapes decoded in place, and for each character its place in the text."""
-    out, places, at = [], [], 0
+def _bytes_of(text: str) -> Places:
+    """For each character of a decoded text, where its bytes start and end."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    raw = (codes >= 0xDC80) & (codes <= 0xDCFF)  # bytes that are no UTF-8
+    sizes = 1 + (codes >= 0x80).astype(np.int64) + (codes >= 0x800) + (codes >= 0x10000)
+    sizes[raw] = 1
+    ends = np.cumsum(sizes)
+    return ends - sizes, ends
+
+
+def _replaced(text: str) -> tuple[str, Places] | None:
+    """A text with its escapes decoded in place, and for each character its place in the text.
+
+    A percent sign that was itself escaped, any number of times, is resolved at once.
+    """
+    out, starts, ends, at = [], [], [], 0
     for m in _ESCAPES.finditer(text):
-        plain = _decoded(bytes.fromhex(m[0].replace("%", ""))) if m[0][0] == "%" else _unescaped(m[0])
-        if not plain:
-            continue
+        if m[0][0] == "%":
+            units = list(_PERCENT.finditer(text, *m.span()))
+            plain = _decoded(bytes.fromhex("".join(u[1] for u in units)))
+            first, last = _bytes_of(plain)
+            begin, end = np.array([u.start() for u in units])[first], np.array([u.end() for u in units])[last - 1]
+        else:
+            plain = _unescaped(m[0])
+            if not plain:
+                continue
+            step = np.arange(len(plain) + 1) * len(m[0]) // len(plain) + m.start()
+            begin, end = step[:-1], np.maximum(step[1:], step[:-1] + 1)
+        kept = np.arange(at, m.start())
         out += [text[at : m.start()], plain]
-        places += [(i, i + 1) for i in range(at, m.start())]
-        width = len(m[0]) / len(plain)
-        places += [(m.start() + int(i * width), m.start() + max(int((i + 1) * width), int(i * width) + 1)) for i in range(len(plain))]
+        starts += [kept, begin]
+        ends += [kept + 1, end]
         at = m.end()
     if not at:
         return None
-    places += [(i, i + 1) for i in range(at, len(text))]
-    return "".join([*out, text[at:]]), places
+    kept = np.arange(at, len(text))
+    return "".join([*out, text[at:]]), (np.concatenate([*starts, kept]), np.concatenate([*ends, kept + 1]))
 
 
 def _unescaped(escapes: str) -> str | None:
@@ -79,7 +104,7 @@ def _unescaped(escapes: str) -> str | None:
     return units.decode("utf-16-be", "ignore") or None
 
 
-def _base64(token: str) -> tuple[str, list[tuple[int, int]]] | None:
+def _base64(token: str) -> tuple[str, Places] | None:
     body = token.rstrip("=").translate(_URL_SAFE)
     body = body[: len(body) - (len(body) % 4 == 1)]
     try:
@@ -91,18 +116,15 @@ def _base64(token: str) -> tuple[str, list[tuple[int, int]]] | None:
             text = _decoded(zlib.decompressobj(47).decompress(data))
         except zlib.error:
             text = None
-        if text:
-            return text, [(0, len(token))] * len(text)
+        if text:  # every character came from the whole token
+            return text, (np.broadcast_to(np.int64(0), len(text)), np.broadcast_to(np.int64(len(token)), len(text)))
     text = _decoded(data)
     if not text:
         return None
-    places, byte = [], 0
-    for c in text:
-        size = len(c.encode("utf-8", "surrogateescape"))
-        places.append((byte * 4 // 3, min(len(token), -(-(byte + size) * 4 // 3))))
-        byte += size
-    places[-1] = (places[-1][0], len(token))
-    return text, places
+    first, last = _bytes_of(text)
+    ends = np.minimum(len(token), -(-last * 4 // 3))
+    ends[-1] = len(token)
+    return text, (first * 4 // 3, ends)
 
 
 def _wrapped(lines: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
@@ -116,16 +138,16 @@ def _wrapped(lines: list[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
     yield group
 
 
-def _unwrapped(text: str, lines: list[tuple[int, int]]) -> tuple[str, list[tuple[int, int]]] | None:
+def _unwrapped(text: str, lines: list[tuple[int, int]]) -> tuple[str, Places] | None:
     """Base64 on one or more lines decoded, and for each character its place in the text."""
     plain = _base64("".join(text[a:b] for a, b in lines))
     if plain is None:
         return None
-    spots = [i for a, b in lines for i in range(a, b)]
-    return plain[0], [(spots[a], spots[b - 1] + 1) for a, b in plain[1]]
+    spots = np.concatenate([np.arange(a, b) for a, b in lines])
+    return plain[0], (spots[plain[1][0]], spots[plain[1][1] - 1] + 1)
 
 
-def _layers(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
+def _layers(text: str) -> Iterator[tuple[str, Places]]:
     """What a text holds encoded, decoded once, with the characters' places: all of it without escapes, and each base64 part."""
     if ("%" in text or "\\" in text) and (plain := _replaced(text)):
         yield plain
@@ -143,7 +165,7 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     plain = find_plain(text)
     found = set(plain)
     seen: set[tuple[str, int, int]] = set()
-    work: list[tuple[str, list[tuple[int, int]] | None, tuple[str, ...]]] = [(text, None, ())]
+    work: list[tuple[str, Places | None, tuple[str, ...]]] = [(text, None, ())]
     while work:
         layer, origin, around = work.pop()
         around = (*around, layer)
@@ -151,11 +173,11 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
             if inner in around:
                 continue
             if origin is not None:
-                places = [(origin[a][0], origin[min(b, len(origin)) - 1][1]) for a, b in places]
-            if (place := (inner, places[0][0], places[-1][1])) in seen:
+                places = origin[0][places[0]], origin[1][np.minimum(places[1], len(layer)) - 1]
+            if (place := (inner, int(places[0][0]), int(places[1][-1]))) in seen:
                 continue
             seen.add(place)
-            found.update((kind, places[a][0], places[b - 1][1]) for kind, a, b in find_plain(inner))
+            found.update((kind, int(places[0][a]), int(places[1][b - 1])) for kind, a, b in find_plain(inner))
             work.append((inner, places, around))
     return plain, sorted(found, key=lambda s: (s[1], s[0], s[2]))
 
