@@ -28,8 +28,11 @@ Q = 8
 EDITS = 0.08
 #: Characters of benchmark text in one index.
 SLICE = 1 << 24
+#: Shared q-grams listed at a time.
+HITS = 1 << 20
 _BITS = 22
 _BLOCK = 1 << 20
+_SPAN = 1 << 40
 
 
 def characters(text: str) -> np.ndarray:
@@ -40,12 +43,12 @@ def characters(text: str) -> np.ndarray:
     return codes
 
 
-def _grams(codes: np.ndarray) -> np.ndarray:
-    if len(codes) < Q:
+def _grams(codes: np.ndarray, q: int = Q) -> np.ndarray:
+    if len(codes) < q:
         return np.empty(0, np.uint64)
     values, h = codes.astype(np.uint64) + np.uint64(1), np.uint64(0)
-    for k in range(Q):
-        h = h * np.uint64(0x9E3779B97F4A7C15) + values[k : len(codes) - Q + 1 + k]
+    for k in range(q):
+        h = h * np.uint64(0x9E3779B97F4A7C15) + values[k : len(codes) - q + 1 + k]
     return mix(h)
 
 
@@ -60,14 +63,28 @@ class Index:
     grams: np.ndarray
     item: np.ndarray
     at: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def build_index(rows: list[tuple[int, str | None]]) -> Index | None:
-    """Index benchmark items (id, text); null texts and those shorter than two q-grams identify nothing."""
-    kept = [(i, characters(t)) for i, t in rows if i is not None and t and len(t) >= 2 * Q]
-    if not kept:
+    """Index benchmark items (id, text); null and blank texts identify nothing.
+
+    Items shorter than two q-grams are kept apart by length, as hashes of the
+    whole item.
+    """
+    named = [(i, characters(t)) for i, t in rows if i is not None and t and t.strip()]
+    kept = [(i, codes) for i, codes in named if len(codes) >= 2 * Q]
+    by_size: dict[int, list[tuple[int, int]]] = {}
+    for i, codes in named:
+        if len(codes) < 2 * Q:
+            by_size.setdefault(len(codes), []).append((int(_grams(codes, len(codes))[0]), i))
+    short = {n: (np.array([h for h, _ in sorted(r)], np.uint64), np.array([i for _, i in sorted(r)])) for n, r in by_size.items()}
+    if not named:
         return None
     items = [codes for _, codes in kept]
+    if not items:
+        none = np.empty(0, np.int64)
+        return Index(none, items, none, none, none.astype(np.uint64), none, none, short)
     grams = [_grams(codes) for codes in items]
     lengths = np.array([len(c) for c in items])
     budget = np.minimum((EDITS * lengths).astype(np.int64), (lengths - Q) // Q)
@@ -75,36 +92,61 @@ def build_index(rows: list[tuple[int, str | None]]) -> Index | None:
     order = np.argsort(every, kind="stable")
     item = np.repeat(np.arange(len(items)), [len(g) for g in grams])
     at = np.concatenate([np.arange(len(g)) for g in grams])
-    return Index(np.array([i for i, _ in kept]), items, budget, lengths + 1 - Q * (budget + 1), every[order], item[order], at[order])
+    return Index(np.array([i for i, _ in kept]), items, budget, lengths + 1 - Q * (budget + 1), every[order], item[order], at[order], short)
 
 
-def _regions(codes: np.ndarray, index: Index, seen: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-    """(item, first diagonal, width, most frequent diagonal) of the bands with enough shared q-grams."""
-    items, diagonals = [], []
+def _diagonals(codes: np.ndarray, index: Index, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(item, diagonal, shared q-grams) of every diagonal that has any.
+
+    Shared q-grams are listed about HITS at a time, so a text and an item that
+    repeat one character over and over take no more memory than others.
+    """
+    keys, counts = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for start in range(0, max(1, len(codes) - Q + 1), _BLOCK):
         grams = _grams(codes[start : start + _BLOCK + Q - 1])
-        at = np.flatnonzero(seen[grams >> np.uint64(64 - _BITS)])
-        low = np.searchsorted(index.grams, grams[at])
-        times = np.searchsorted(index.grams, grams[at], "right") - low
-        hit = np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-        items.append(index.item[hit])
-        diagonals.append(np.repeat(at, times) + start - index.at[hit])
-    item, diagonal = np.concatenate(items), np.concatenate(diagonals)
+        places = np.flatnonzero(seen[grams >> np.uint64(64 - _BITS)])
+        lows = np.searchsorted(index.grams, grams[places])
+        often = np.searchsorted(index.grams, grams[places], "right") - lows
+        parts = np.flatnonzero(np.diff(np.cumsum(often) // HITS)) + 1
+        for at, low, times in zip(np.split(places, parts), np.split(lows, parts), np.split(often, parts), strict=True):
+            hit = np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            key, count = np.unique(index.item[hit] * _SPAN + np.repeat(at, times) + start - index.at[hit] + (_SPAN >> 1), return_counts=True)
+            keys.append(key)
+            counts.append(count)
+    key, same = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(same, np.concatenate(counts), len(key)).astype(np.int64)
+    return key // _SPAN, key % _SPAN - (_SPAN >> 1), total
+
+
+def _regions(codes: np.ndarray, index: Index, seen: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """(item, first diagonal, width, most frequent diagonal) of the bands with enough shared q-grams."""
+    item, diagonal, count = _diagonals(codes, index, seen)
     needed = index.needed
-    enough = (np.bincount(item, minlength=len(needed)) >= needed)[item]  # most items fall short on all diagonals together
-    item, diagonal = item[enough], diagonal[enough]
+    enough = (np.bincount(item, count, len(needed)) >= needed)[item]  # most items fall short on all diagonals together
+    item, diagonal, count = item[enough], diagonal[enough], count[enough]
     if not len(item):
         return
-    budget, span = index.budget[item], 1 << 40
-    half = budget + 1  # bands are two halves wide and start every half
-    band = np.floor_divide(diagonal, half)
-    keys, counts = np.unique(np.concatenate([item * span + band + (span >> 1), item * span + band - 1 + (span >> 1)]), return_counts=True)
-    of = keys // span
-    for key, which in zip(keys[counts >= needed[of]], of[counts >= needed[of]], strict=True):
-        width = 2 * (int(index.budget[which]) + 1)
-        first = (int(key % span) - (span >> 1)) * (width // 2)
-        own = diagonal[(item == which) & (diagonal >= first) & (diagonal < first + width)]
-        yield int(which), first, width, first + int(np.bincount(own - first).argmax())
+    band = np.floor_divide(diagonal, index.budget[item] + 1)  # bands are two halves wide and start every half
+    keys, same = np.unique(np.concatenate([item * _SPAN + band, item * _SPAN + band - 1]) + (_SPAN >> 1), return_inverse=True)
+    places = item * _SPAN + diagonal
+    full = np.bincount(same, np.concatenate([count, count])) >= needed[keys // _SPAN]
+    for key in keys[full]:
+        which = int(key // _SPAN)
+        half = int(index.budget[which]) + 1
+        first = (int(key % _SPAN) - (_SPAN >> 1)) * half
+        low, high = np.searchsorted(places, np.array([first, first + 2 * half]) + which * _SPAN)
+        yield which, first, 2 * half, int(diagonal[low:high][count[low:high].argmax()])
+
+
+def _short_matches(codes: np.ndarray, index: Index) -> Iterator[tuple[int, int, int, int]]:
+    """Where a text holds the items that are too short for edits, letter by letter and as whole words."""
+    for size, (grams, ids) in index.short.items():
+        found = _grams(codes, size)
+        low, high = np.searchsorted(grams, found), np.searchsorted(grams, found, "right")
+        for at in np.flatnonzero(high > low):
+            ends = [chr(c) for c in (*codes[max(at - 1, 0) : at], *codes[at + size : at + size + 1])]
+            if not any(c.isalnum() for c in ends):
+                yield from ((int(i), int(at), int(at) + size, 0) for i in ids[low[at] : high[at]])
 
 
 def matches(text: str | None, index: Index, seen: np.ndarray) -> list[tuple[int, int, int, int]]:
@@ -126,6 +168,11 @@ def matches(text: str | None, index: Index, seen: np.ndarray) -> list[tuple[int,
     return found
 
 
+def _all_matches(text: str | None, index: Index, seen: np.ndarray) -> list[tuple[int, int, int, int]]:
+    """The matches of long items, then those of short ones."""
+    return [*matches(text, index, seen), *(_short_matches(characters(text or ""), index) if index.short else ())]
+
+
 def _seen(index: Index) -> np.ndarray:
     table = np.zeros(1 << _BITS, bool)
     table[index.grams >> np.uint64(64 - _BITS)] = True
@@ -151,6 +198,7 @@ def benchmark_matches(
 
     Places are characters of the document, end exclusive.  Null and empty
     documents hold nothing; a document that repeats gets its rows each time.
+    Items under 16 characters are found without edits and as whole words only.
     """
     schema = "doc_id long, item_id long, start long, `end` long, edits long"
 
@@ -158,7 +206,7 @@ def benchmark_matches(
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen = _seen(index)
             for batch in batches:
-                rows = [(i, *m) for i, t in zip(batch.column(0).to_pylist(), batch.column(1), strict=True) for m in matches(t.as_py(), index, seen)]
+                rows = [(i, *m) for i, t in zip(batch.column(0).to_pylist(), batch.column(1), strict=True) for m in _all_matches(t.as_py(), index, seen)]
                 columns = zip(*rows, strict=True) if rows else [[]] * 5
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["doc_id", "item_id", "start", "end", "edits"])
 
@@ -173,7 +221,10 @@ def benchmark_matches(
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns, that hold no benchmark item."""
+    """The rows of ``docs``, all columns, that hold no benchmark item.
+
+    Items under 16 characters remove nothing: a few common words are no leak.
+    """
 
     def clean(index: Index):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.llm import decontamination
 from forecourt.llm import near_duplicates as near_duplicates_module
 from forecourt.llm.alignment import align
 from forecourt.llm.components import components
@@ -303,3 +304,33 @@ def test_main_text_of_odd_pages(odd):
     assert main_text(f"{odd}<p>{text}</p>") == text
     assert main_text(f"<html><head><title>T</title><body>{odd}<p>{text}</p></body></html>") == text
     assert main_text(f'<div class="content has-sidebar">{odd}<p>{text}</p></div><div class="sidebar">x</div>') == text
+
+
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "Blue whale"), (2, "42"), (3, " "), (4, None), (5, "blue Whale")], "item_id long, text string")
+    texts = ["the blue whale, 42 m", "blue whales", "a142", "", None, "42"]
+    rows = spark.createDataFrame([(k, t, "x", 0) for k, t in enumerate(texts)], SCHEMA)
+    found = {tuple(r) for r in benchmark_matches(rows, benchmark).collect()}
+    assert found == {(0, 1, 4, 14, 0), (0, 5, 4, 14, 0), (0, 2, 16, 18, 0), (5, 2, 0, 2, 0)}
+    assert without_benchmark(rows, benchmark).count() == len(texts)
+
+
+def test_shared_qgrams_of_repetitive_texts(monkeypatch):
+    """Counts on each diagonal equal a listing of all pairs, however few are listed at a time."""
+    monkeypatch.setattr(decontamination, "HITS", 50)
+    items, text = ["-" * 40, "ab" * 15 + "-" * 9], "--" * 30 + "ababab" * 9
+    index = decontamination.build_index(list(enumerate(items)))
+    got = decontamination._diagonals(decontamination.characters(text), index, decontamination._seen(index))
+    q = decontamination.Q
+    pairs = Counter(
+        (k, i - j) for k, item in enumerate(items) for i in range(len(text) - q + 1) for j in range(len(item) - q + 1) if text[i : i + q] == item[j : j + q]
+    )
+    assert {(int(k), int(d)): int(n) for k, d, n in zip(*got, strict=True)} == pairs
+
+
+def test_secrets_below_many_escapes_and_in_large_compressed_data():
+    secret = "password=hunter2%s5"  # made up for the test
+    nested = "x " + secret % ("%" + "25" * 3000 + "41")
+    assert (0, 2, len(nested)) in find_secrets(nested)[1]
+    packed = base64.b64encode(zlib.compress(b"x y " * 500_000 + secret.encode())).decode()
+    assert find_secrets(f"see {packed} end")[1] == [(0, 4, 4 + len(packed))]
