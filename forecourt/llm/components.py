@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from forecourt.plans.store import cut_lineage
 
+#: Links in a partition at least, so that few links don't leave a shuffle file for each of many tasks.
+PARTITION = 1 << 19
+
 
 def _stars(links: DataFrame, larger_only: bool) -> DataFrame:
     """Link the neighbours of each node to its smallest neighbour.
@@ -46,4 +49,5 @@ def components(links: DataFrame) -> DataFrame:
                 now.select("b", "b").distinct()
             )
         state = found
+        now = now.coalesce(1 + found[0] // PARTITION)
         now = cut_lineage(_stars(_stars(now, True), False))
