@@ -7,20 +7,30 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.layout import by_date
 from forecourt.schema import SNAPSHOT_COLUMNS
 
 
-def consolidate(snapshots: DataFrame) -> DataFrame:
+def consolidate(snapshots: DataFrame, *also: str, sized: DataFrame | None = None) -> DataFrame:
     """Distinct union of every feed's snapshot rows over the eleven columns.
 
     The feed code is dropped first, so exact copies collapse within and
     across feeds; NULL equals NULL.  Rows that differ in any price, text or
     date stay.  The date is part of the key, so one day can be rebuilt alone.
 
-    Copies are combined before the shuffle, so a row that repeats very often
-    reaches no task more than once per input partition.
+    ``also`` names columns to keep that follow from the eleven, such as a
+    postcode's region.  The rows come out by date, ready for a table
+    partitioned by it; for ``sized`` see ``layout.by_date``.
     """
-    return snapshots.select(*SNAPSHOT_COLUMNS).distinct()
+    return by_date(snapshots.select(*SNAPSHOT_COLUMNS, *also), sized).distinct().drop("_part")
+
+
+def rows_to_add(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
+    """The consolidated rows of ``snapshots`` that ``stored`` lacks, by date like those of ``consolidate``."""
+    both = snapshots.select(*SNAPSHOT_COLUMNS, F.lit(False).alias("_held")).unionByName(
+        stored.select(*SNAPSHOT_COLUMNS, F.lit(True).alias("_held")))
+    found = by_date(both).groupBy(*SNAPSHOT_COLUMNS, "_part").agg(F.max("_held").alias("_held"))
+    return found.filter(~F.col("_held")).select(*SNAPSHOT_COLUMNS)
 
 
 def day_rows(df: DataFrame, day: _dt.date | str, column: str = "Dateofoccurance") -> DataFrame:

@@ -22,7 +22,7 @@ def rebuild_prices(wh: Warehouse, snapshots: DataFrame) -> int:
     job's check.
     """
     wh.create_if_absent("prices")
-    wh.overwrite("prices", history.consolidate(snapshots))
+    wh.overwrite("prices", history.consolidate(snapshots), grouped=True)
     return wh.read("prices").count()
 
 

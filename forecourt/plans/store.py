@@ -29,6 +29,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Files of one date hold each station once, so texts hardly repeat and the default codec gains little.
+COMPRESSION = "zstd"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -135,12 +139,13 @@ class TableStore:
             return self.spark.createDataFrame([], ddl)
         return self.spark.read.schema(ddl).parquet(self.path(name))
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Append rows, matching columns by name; duplicates are kept."""
+    def append(self, name: str, rows: DataFrame, grouped: bool = False) -> None:
+        """Append rows, matching columns by name; duplicates are kept.  ``grouped``: see ``overwrite``."""
         ddl, parts = self._schemas[name]
         cols = [f.name for f in self.spark.createDataFrame([], ddl).schema.fields]
-        for_write(rows.select(*cols), parts).write.mode("append").partitionBy(*parts).parquet(
-            self.path(name))
+        rows = rows.select(*cols)
+        (rows if grouped else for_write(rows, parts)).write.mode("append").partitionBy(*parts).parquet(
+            self.path(name), compression=COMPRESSION)
 
     def replace_partition(self, name: str, column: str, value: _dt.date, rows: DataFrame) -> None:
         """Overwrite the folder of one partition value with ``rows`` (possibly none).
@@ -160,12 +165,17 @@ class TableStore:
         for_write(rows.select(*self.columns(name)), parts).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(self.path(name))
 
-    def overwrite(self, name: str, rows: DataFrame) -> None:
-        """Replace the whole table with ``rows`` (which must not read the table)."""
+    def overwrite(self, name: str, rows: DataFrame, grouped: bool = False) -> None:
+        """Replace the whole table with ``rows`` (which must not read the table).
+
+        ``grouped`` rows already lie together by partition value and are
+        written where they are.
+        """
         ddl, parts = self._schemas[name]
         cols = [f.name for f in self.spark.createDataFrame([], ddl).schema.fields]
-        for_write(rows.select(*cols), parts).write.mode("overwrite").partitionBy(*parts).parquet(
-            self.path(name))
+        rows = rows.select(*cols)
+        (rows if grouped else for_write(rows, parts)).write.mode("overwrite").partitionBy(*parts).parquet(
+            self.path(name), compression=COMPRESSION)
 
     def rewrite(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the table with ``change(table)``, staged through the checkpoint folder.
