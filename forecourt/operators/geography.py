@@ -108,8 +108,11 @@ def enrich_from_outcomes(prices: DataFrame, outcomes: DataFrame) -> DataFrame:
     ``outcomes``: see ``operators.lookups.outcomes``.  Rejected postcodes lose
     their rows; a postcode never asked for is 'pending'; rows without a
     postcode have no outcome.
+
+    The outcomes are dealt out anew, since a join that takes them as they were
+    grouped can't divide the prices of one frequent postcode among tasks.
     """
-    decided = outcomes.select(F.col("postcode").alias("_key"), *GEO_COLUMNS, "outcome")
+    decided = outcomes.select(F.col("postcode").alias("_key"), *GEO_COLUMNS, "outcome").hint("rebalance")
     keyed = prices.withColumn("_key", spread_null_key("postcode", *prices.columns))
     outcome = F.when(F.col("postcode").isNotNull(), F.coalesce("outcome", F.lit("pending")))
     return keyed.join(decided, "_key", "left").withColumn("outcome", outcome).filter(

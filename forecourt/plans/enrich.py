@@ -280,10 +280,12 @@ def enriched_prices_from_lookups(spark: SparkSession, data_dir: str) -> DataFram
     and are stored in a table of their own too.
     """
     wh = Warehouse.fresh(spark, "lookup-enriched")
-    rows = geo.enrich_from_outcomes(_history(spark, data_dir), lookups.outcomes(tables.postcode_lookups(spark, data_dir)))
+    snaps = tables.price_snapshots(spark, data_dir)
+    decided = geo.enrich_from_outcomes(snaps, lookups.outcomes(tables.postcode_lookups(spark, data_dir)))
+    rows = history.consolidate(decided, *geo.GEO_COLUMNS, "outcome", sized=snaps)
     for name in ("lookup_enriched", "lookup_pending"):
         wh.create_if_absent(name)
-    wh.overwrite("lookup_enriched", rows)
+    wh.overwrite("lookup_enriched", rows, grouped=True)
     stored = wh.read("lookup_enriched").select(*rows.columns)
     wh.overwrite("lookup_pending", stored.filter("outcome = 'pending'"))
     return stored

@@ -56,3 +56,26 @@ def test_consolidated_table_has_few_files_per_date(spark):
     wh = Warehouse.fresh(spark, "layout")
     assert rebuild_prices(wh, snapshots(spark)) == 200
     assert len(wh.read("prices").inputFiles()) == len(DAYS)
+
+
+def test_prices_of_a_frequent_postcode_are_divided_among_tasks(spark):
+    """Most rows share one postcode; a join that keeps them together reads them in one task."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"}
+    answers = spark.createDataFrame([("ZZ1 1AA", "Ashby", "C", "R", "resolved")] + [
+        (f"ZZ2 {s}AA", None, None, None, "rejected") for s in range(0, 40, 10)],
+        "postcode string, City string, country string, region string, outcome string")
+    outcomes = answers.groupBy("postcode").agg(*[F.max(c).alias(c) for c in answers.columns[1:]])
+    snaps = snapshots(spark, 400).repartition(8)
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        placed = geo.enrich_from_outcomes(snaps, outcomes)
+        assert "skew=true" in run_plan(placed)
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert placed.filter("City = 'Ashby'").count() == snaps.filter("postcode = 'ZZ1 1AA'").count()
