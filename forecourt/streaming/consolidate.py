@@ -1,8 +1,8 @@
 """Keeping the consolidated history distinct while snapshot rows keep arriving.
 
 The stored table itself is the de-duplication state: each micro-batch is
-reduced to its distinct rows, then only the rows not already stored on the
-batch's dates are appended.  No state store holds the history, so state
+compared with the rows stored on its dates, and only its distinct rows that
+are not among them are appended.  No state store holds the history, so state
 does not grow with it, and copies arriving late for old dates are still
 recognised.  A replayed batch finds its rows stored and appends nothing.
 """
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators import history
-from forecourt.plans.store import cut_lineage
 from forecourt.plans.warehouse import Warehouse
 from forecourt.sources import tables
 from forecourt.streaming.runner import run_to_end, start
@@ -22,15 +21,13 @@ from forecourt.streaming.runner import run_to_end, start
 def add_new_rows(wh: Warehouse, batch: DataFrame) -> None:
     """Append the batch's distinct rows that the consolidated table does not hold yet.
 
-    The batch's distinct rows are first written to the checkpoint folder;
-    the comparison and the append then run as ordinary adaptive batch jobs.
+    One shuffle brings equal rows of batch and table together where the new ones are written.
     """
-    rows = cut_lineage(history.consolidate(batch))
     # At most one value per calendar day: the partitions to compare against.
-    dates = [r[0] for r in rows.select("Dateofoccurance").distinct().collect()]
+    dates = [r[0] for r in batch.select("Dateofoccurance").distinct().collect()]
     if dates:
         stored = wh.read("prices").filter(F.col("Dateofoccurance").isin(dates))
-        wh.append("prices", rows.subtract(stored.select(*rows.columns)))
+        wh.append("prices", history.rows_to_add(batch, stored), grouped=True)
 
 
 def start_consolidation(wh: Warehouse, snapshots: DataFrame, checkpoint: str,

@@ -58,6 +58,14 @@ def test_consolidated_table_has_few_files_per_date(spark):
     assert len(wh.read("prices").inputFiles()) == len(DAYS)
 
 
+def test_only_rows_not_stored_are_added(spark, small_tasks):
+    snaps = snapshots(spark)
+    stored = history.consolidate(snaps.filter("site_id < 'S3'"))
+    new = history.rows_to_add(snaps, stored)
+    assert spark_rows(new) == spark_rows(history.consolidate(snaps.filter("site_id >= 'S3'")))
+    assert run_plan(history.rows_to_add(snaps, snaps)).count("Exchange ") == 1
+
+
 def test_prices_of_a_frequent_postcode_are_divided_among_tasks(spark):
     """Most rows share one postcode; a join that keeps them together reads them in one task."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
