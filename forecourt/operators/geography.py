@@ -146,7 +146,7 @@ def remove_rejects(prices: DataFrame, rejects: DataFrame) -> DataFrame:
     matches nothing, so NULL-postcode prices stay).
     """
     keys = rejects.select(F.col("Postcode").alias("postcode")).filter(F.col("postcode").isNotNull())
-    return prices.join(keys.distinct(), "postcode", "left_anti").select(*prices.columns)
+    return prices.join(keys, "postcode", "left_anti").select(*prices.columns)
 
 
 def not_in_dimension(candidates: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ history, ``postcodedetails`` and ``nullvalues`` hold the postcodes that resolve
 and those that don't.  With a metastore the tables, and columns added to them,
 outlive the session.
 
-Rows are staged by feed in one pass before they go to the feeds' tables, so the
-history is read once however many feeds there are.
+Each feed's table is written straight from the history, which is stored by
+column: reading it once per feed costs less than moving every row twice.
 """
 
 from __future__ import annotations
@@ -26,9 +26,9 @@ from forecourt.operators import history
 from forecourt.operators import ingest as ops
 from forecourt.plans.enrich import directory_lookup
 from forecourt.plans.ingest import ingest_documents
-from forecourt.plans.store import cut_lineage, for_write, remove_own_folder, scratch_path
+from forecourt.plans.store import COMPRESSION, cut_lineage, for_write, scratch_path
 from forecourt.plans.warehouse import Warehouse
-from forecourt.schema import DATE_COLUMN, DIMENSION_DDL, FEED_SNAPSHOT_COLUMNS, SNAPSHOT_DDL
+from forecourt.schema import DATE_COLUMN, DIMENSION_DDL, SNAPSHOT_DDL
 from forecourt.sources import tables
 from forecourt.sources.documents import parse_documents, spread_documents
 
@@ -60,7 +60,8 @@ class CatalogTables:
     def create_if_absent(self, table: str, ddl: str, partition_by: str | None = None) -> None:
         """An empty typed table; one that exists keeps its rows and columns."""
         parts = f" PARTITIONED BY ({partition_by})" if partition_by else ""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl}) USING parquet{parts}")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl}) USING parquet "
+                       f"OPTIONS (compression '{COMPRESSION}'){parts}")
 
     def add_column_if_absent(self, table: str, column: str, type_ddl: str) -> bool:
         """Add a column for good; stored rows read NULL there.  True if it was missing."""
@@ -69,9 +70,13 @@ class CatalogTables:
         self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({column} {type_ddl})")
         return True
 
-    def overwrite(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Replace a table's rows; columns are matched by name, and those that ``rows`` lacks are NULL."""
-        rows = for_write(self._shaped(table, rows), [partition_by] if partition_by else [])
+    def overwrite(self, table: str, rows: DataFrame, partition_by: str | None = None, grouped: bool = False) -> None:
+        """Replace a table's rows; columns are matched by name, and those that ``rows`` lacks are NULL.
+
+        ``grouped`` rows already lie together by partition value and are written where they are.
+        """
+        rows = self._shaped(table, rows)
+        rows = rows if grouped else for_write(rows, [partition_by] if partition_by else [])
         rows.write.insertInto(self.name(table), overwrite=True)
 
     def replace_date(self, table: str, date: _dt.date, rows: DataFrame) -> None:
@@ -99,16 +104,12 @@ def save_feed_tables(db: CatalogTables, rows: DataFrame, feeds: DataFrame) -> di
     """
     # The registry has one row per retailer.
     names = {r["feed"]: r["snapshot_table"].lower() for r in feeds.select("feed", "snapshot_table").collect()}
-    staging = scratch_path(db.spark, "feed-rows")
-    for_write(rows.select(*FEED_SNAPSHOT_COLUMNS), ["feed"]).write.partitionBy("feed").parquet(staging)
-    staged = db.spark.read.schema("feed string, " + SNAPSHOT_DDL).parquet(staging)
 
     def save(feed: str) -> None:
         db.create_if_absent(names[feed], SNAPSHOT_DDL, DATE_COLUMN)
-        db.overwrite(names[feed], staged.filter(F.col("feed") == feed), DATE_COLUMN)
+        db.overwrite(names[feed], rows.filter(F.col("feed") == feed), DATE_COLUMN)
 
     _each(save, names)
-    remove_own_folder(db.spark, staging)
     return names
 
 
@@ -129,7 +130,8 @@ def save_history_tables(db: CatalogTables, feed_tables: list[str], gazetteer: Da
         db.add_column_if_absent(table, "dateofevent", "date")
         db.overwrite(table, result.filter(F.col("outcome") == outcome))
     db.create_if_absent(PRICES, SNAPSHOT_DDL, DATE_COLUMN)
-    db.overwrite(PRICES, geo.remove_rejects(history.consolidate(first), db.read(REJECTS)), DATE_COLUMN)
+    kept = geo.remove_rejects(first, db.read(REJECTS))
+    db.overwrite(PRICES, history.consolidate(kept, sized=first), DATE_COLUMN, grouped=True)
 
 
 def table_summary(db: CatalogTables, names: list[str]) -> DataFrame:
