@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.prices import counted_price
+from forecourt.operators.layout import by_key
 from forecourt.schema import GRADES
 
 STATION = ["feed", "site_id"]
@@ -23,7 +24,7 @@ STATION = ["feed", "site_id"]
 
 def by_station(snapshots: DataFrame) -> DataFrame:
     """Rows with a site_id, hash-partitioned by station."""
-    return snapshots.filter(F.col("site_id").isNotNull()).repartition(*STATION)
+    return by_key(snapshots.filter(F.col("site_id").isNotNull()), *STATION)
 
 
 def station_days(snapshots: DataFrame) -> DataFrame:

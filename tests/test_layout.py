@@ -66,6 +66,11 @@ def test_only_rows_not_stored_are_added(spark, small_tasks):
     assert run_plan(history.rows_to_add(snaps, snaps)).count("Exchange ") == 1
 
 
+def test_station_rows_go_to_more_tasks_as_they_grow(spark, small_tasks):
+    assert stations.by_station(snapshots(spark)).rdd.getNumPartitions() == 11
+    assert stations.by_station(snapshots(spark, 80)).rdd.getNumPartitions() == 22
+
+
 def test_prices_of_a_frequent_postcode_are_divided_among_tasks(spark):
     """Most rows share one postcode; a join that keeps them together reads them in one task."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
