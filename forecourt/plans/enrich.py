@@ -222,9 +222,11 @@ def rejected_price_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable price rows with City, country and region, stored partitioned by load date."""
     wh = Warehouse.fresh(spark, "enriched")
-    rows = geo.enrich_prices(_history(spark, data_dir), _gazetteer(spark, data_dir))
+    snaps = tables.price_snapshots(spark, data_dir)
+    placed = geo.enrich_prices(snaps, _gazetteer(spark, data_dir))
+    rows = history.consolidate(placed, *geo.GEO_COLUMNS, sized=snaps)
     wh.create_if_absent("enriched_prices")
-    wh.overwrite("enriched_prices", rows)
+    wh.overwrite("enriched_prices", rows, grouped=True)
     return wh.read("enriched_prices").select(*rows.columns)
 
 
