@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.prices import HIGH_PENCE, LOW_PENCE
 from forecourt.functions.text import WHITE_SPACE, postcode_status
-from forecourt.schema import FEED_SNAPSHOT_COLUMNS, GRADES
+from forecourt.operators.layout import by_key
+from forecourt.schema import DATE_COLUMN, FEED_SNAPSHOT_COLUMNS, GRADES
 
 # Bounding box of Great Britain and Northern Ireland, degrees.
 LAT_MIN, LAT_MAX = 49.8, 60.9
@@ -21,7 +22,8 @@ def _distinct_with_null(c: str):
 
 def duplicate_report(snapshots: DataFrame) -> DataFrame:
     """Per feed and day: rows, distinct rows, extra copies, and whether every row came twice."""
-    copies = snapshots.groupBy(*FEED_SNAPSHOT_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
+    copies = by_key(snapshots, "site_id", "address", DATE_COLUMN).groupBy(*FEED_SNAPSHOT_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_c"))
     return copies.groupBy("feed", "Dateofoccurance").agg(
         F.sum("_c").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
@@ -36,7 +38,7 @@ def conflicting_prices(snapshots: DataFrame) -> DataFrame:
     One shuffle by (feed, site_id, day) serves both aggregation levels.
     """
     keys = ["feed", "site_id", "Dateofoccurance"]
-    rows = snapshots.filter(F.col("site_id").isNotNull()).repartition(*keys)
+    rows = by_key(snapshots.filter(F.col("site_id").isNotNull()), *keys)
     versions = rows.groupBy(*keys, *GRADES).agg(F.count(F.lit(1)).alias("_c"))
     return versions.groupBy(*keys).agg(
         F.sum("_c").alias("n_rows"),

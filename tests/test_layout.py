@@ -71,6 +71,12 @@ def test_station_rows_go_to_more_tasks_as_they_grow(spark, small_tasks):
     assert stations.by_station(snapshots(spark, 80)).rdd.getNumPartitions() == 22
 
 
+def test_copies_are_counted_after_the_shuffle(spark, small_tasks):
+    report = quality.duplicate_report(snapshots(spark))
+    assert {(r["feed"], r["n_rows"], r["n_distinct"], r["n_extra_copies"]) for r in report.collect()} == {
+        ("alpha", 20, 20, 0), ("beta", 24, 20, 4)}
+
+
 def test_prices_of_a_frequent_postcode_are_divided_among_tasks(spark):
     """Most rows share one postcode; a join that keeps them together reads them in one task."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
