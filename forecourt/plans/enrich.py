@@ -90,9 +90,11 @@ def rebuild_purged_prices(wh: Warehouse, snapshots: DataFrame, gazetteer: DataFr
     """Replace the consolidated table with the distinct snapshot rows minus rejected prices.
 
     Rebuilding and purging in one write; dates left without rows disappear.
+    Rejected prices go first, so the distinct rows are written where they lie.
     """
     wh.create_if_absent("prices")
-    wh.overwrite("prices", geo.purge_rejected(history.consolidate(snapshots), gazetteer))
+    kept = geo.purge_rejected(snapshots, gazetteer)
+    wh.overwrite("prices", history.consolidate(kept, sized=snapshots), grouped=True)
 
 
 def enrich_incremental(wh: Warehouse, gazetteer: DataFrame, run_date: _dt.date | str,
