@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.prices import counted_prices
+from forecourt.functions.prices import counted_price, counted_prices
 from forecourt.functions.text import brand_key
+from forecourt.schema import GRADES
 
 # Rank accuracy of the approximate quantiles: rank error is at most n / accuracy
 # (0.1 % of a group), with a sketch a tenth the size of the default one.
@@ -46,14 +47,14 @@ def brand_day_stats(prices: DataFrame) -> DataFrame:
 def cheapest_by_city(enriched: DataFrame) -> DataFrame:
     """Cheapest plausible price per day, city and grade, with the smallest site_id at that price.
 
-    Prices are first reduced to one per station (a numeric minimum, combined
-    before the shuffle); the city level then counts stations without a
-    distinct-count and picks the cheapest from one row per station.
+    Prices are first reduced to one row per station with its lowest price of
+    each grade; the city level then counts stations without a distinct-count
+    and picks the cheapest from one row per station and grade.
     """
     rows = enriched.filter(F.col("City").isNotNull() & F.col("site_id").isNotNull())
-    p = counted_prices(rows, ["Dateofoccurance", "City", "site_id"])
-    per_site = p.groupBy("Dateofoccurance", "City", "grade", "site_id").agg(
-        F.min("price").alias("price"))
+    per_site = counted_prices(
+        rows.groupBy("Dateofoccurance", "City", "site_id").agg(*[F.min(counted_price(g)).alias(g) for g in GRADES]),
+        ["Dateofoccurance", "City", "site_id"])
     return per_site.groupBy("Dateofoccurance", "City", "grade").agg(
         F.min(F.struct("price", "site_id")).alias("_best"),
         F.count(F.lit(1)).alias("n_stations"),

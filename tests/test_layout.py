@@ -98,3 +98,12 @@ def test_prices_of_a_frequent_postcode_are_divided_among_tasks(spark):
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
     assert placed.filter("City = 'Ashby'").count() == snaps.filter("postcode = 'ZZ1 1AA'").count()
+
+
+def test_cheapest_station_moves_one_row_per_station(spark):
+    rows = snapshots(spark).select(*FEED_SNAPSHOT_COLUMNS[1:], F.lit("Ashby").alias("City"))
+    best = market.cheapest_by_city(rows)
+    assert {(r["grade"], r["min_price"], r["site_id"], r["n_stations"]) for r in best.collect()} == {
+        ("B7", 140.0, "S0", 40), ("SDV", 160.0, "S0", 40), ("E10", 130.0, "S0", 40)}
+    plan = best._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Expand") < plan.rindex("Aggregate")
