@@ -3,6 +3,10 @@
 Grouping wide rows that hardly repeat gains nothing before the shuffle and
 holds a whole input split in memory.  Rows are therefore dealt out by their
 key first and grouped where they land, in tasks of about ``ROWS_PER_TASK`` rows.
+
+Rows dealt out to at most ``DIRECT_TASKS`` tasks go straight to disk; for more
+tasks Spark first sorts each input split in memory.  A table that would need
+more tasks therefore gets larger ones, up to ``MOST_ROWS_PER_TASK`` rows.
 """
 
 from __future__ import annotations
@@ -13,10 +17,15 @@ from pyspark.sql import functions as F
 from forecourt.schema import DATE_COLUMN
 
 ROWS_PER_TASK = 250_000
+MOST_ROWS_PER_TASK = 2_000_000
+
+# The default of spark.shuffle.sort.bypassMergeThreshold.
+DIRECT_TASKS = 200
 
 
 def _tasks(rows: DataFrame, n_rows: int) -> int:
-    return max(-(-n_rows // ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    small, large = (-(-n_rows // most) for most in (ROWS_PER_TASK, MOST_ROWS_PER_TASK))
+    return max(min(small, DIRECT_TASKS), large, rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def by_key(rows: DataFrame, *keys: str) -> DataFrame:

@@ -48,6 +48,15 @@ def test_a_dates_distinct_rows_are_divided_among_tasks(spark, small_tasks):
     assert largest_task(layout.by_date(snaps)) < 80
 
 
+def test_many_rows_make_larger_tasks_before_more(spark, monkeypatch):
+    """Beyond 200 tasks a shuffle sorts whole input splits in memory."""
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 1)
+    assert history.consolidate(snapshots(spark, 80)).rdd.getNumPartitions() == 200
+    assert stations.by_station(snapshots(spark, 80)).rdd.getNumPartitions() == 200
+    monkeypatch.setattr(layout, "MOST_ROWS_PER_TASK", 2)
+    assert stations.by_station(snapshots(spark, 80)).rdd.getNumPartitions() == 220
+
+
 def test_consolidated_rows_are_shuffled_once(spark):
     assert run_plan(history.consolidate(snapshots(spark))).count("Exchange ") == 1
 
