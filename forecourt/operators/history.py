@@ -22,14 +22,14 @@ def consolidate(snapshots: DataFrame, *also: str, sized: DataFrame | None = None
     postcode's region.  The rows come out by date, ready for a table
     partitioned by it; for ``sized`` see ``layout.by_date``.
     """
-    return by_date(snapshots.select(*SNAPSHOT_COLUMNS, *also), sized).distinct().drop("_part")
+    return by_date(snapshots.select(*SNAPSHOT_COLUMNS, *also), sized).distinct().drop("_task")
 
 
 def rows_to_add(snapshots: DataFrame, stored: DataFrame) -> DataFrame:
     """The consolidated rows of ``snapshots`` that ``stored`` lacks, by date like those of ``consolidate``."""
     both = snapshots.select(*SNAPSHOT_COLUMNS, F.lit(False).alias("_held")).unionByName(
         stored.select(*SNAPSHOT_COLUMNS, F.lit(True).alias("_held")))
-    found = by_date(both).groupBy(*SNAPSHOT_COLUMNS, "_part").agg(F.max("_held").alias("_held"))
+    found = by_date(both).groupBy(*SNAPSHOT_COLUMNS, "_task").agg(F.max("_held").alias("_held"))
     return found.filter(~F.col("_held")).select(*SNAPSHOT_COLUMNS)
 
 

@@ -11,6 +11,9 @@ more tasks therefore gets larger ones, up to ``MOST_ROWS_PER_TASK`` rows.
 
 from __future__ import annotations
 
+import heapq
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,9 @@ MOST_ROWS_PER_TASK = 2_000_000
 # The default of spark.shuffle.sort.bypassMergeThreshold.
 DIRECT_TASKS = 200
 
+# Days are numbered modulo this, so dates eleven years apart share their tasks.
+DAYS = 4096
+
 
 def _tasks(rows: DataFrame, n_rows: int) -> int:
     small, large = (-(-n_rows // most) for most in (ROWS_PER_TASK, MOST_ROWS_PER_TASK))
@@ -33,16 +39,29 @@ def by_key(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(_tasks(rows, rows.count()), *keys)
 
 
+def _deal(sizes: dict[int, int], n_tasks: int) -> list[list[int]]:
+    """The tasks of each day number such that all get about as many rows; only large days get several."""
+    most = max(ROWS_PER_TASK, -(-sum(sizes.values()) // n_tasks))
+    loads = [(0, task) for task in range(n_tasks)]
+    dealt = [[0]] * DAYS
+    for day, n in sorted(sizes.items(), key=lambda size: -size[1]):
+        parts = -(-n // most)
+        dealt[day] = [heapq.heapreplace(loads, (loads[0][0] + n // parts, loads[0][1]))[1] for _ in range(parts)]
+    return dealt
+
+
 def by_date(rows: DataFrame, sized: DataFrame | None = None) -> DataFrame:
     """Rows with each date's in one task or, if it has many, in a few; equal rows meet.
 
-    They are dealt out by date and ``_part``, a hash of their texts, so grouping
-    by whole rows and ``_part`` needs no other shuffle, nor does writing a table
-    partitioned by date.  ``sized`` has about as many rows per date and is
-    cheaper to count.
+    ``_task`` is the task a row is dealt to, by its date and a hash of its texts,
+    so grouping by whole rows and ``_task`` needs no other shuffle, nor does
+    writing a table partitioned by date.  ``sized`` has about as many rows per
+    date and is cheaper to count.
     """
-    size = (rows if sized is None else sized).agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct(DATE_COLUMN).alias("days")).first()
-    parts = -(-size["n"] // (ROWS_PER_TASK * max(size["days"], 1))) or 1
-    part = F.pmod(F.xxhash64("site_id", "address", "postcode"), F.lit(parts)).alias("_part")
-    return rows.select("*", part).repartition(_tasks(rows, size["n"]), DATE_COLUMN, "_part")
+    day = F.coalesce(F.pmod(F.unix_date(DATE_COLUMN), F.lit(DAYS)), F.lit(0))
+    counted = (rows if sized is None else sized).groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("n")).collect()
+    sizes = {r["day"]: r["n"] for r in counted}
+    n_tasks = _tasks(rows, sum(sizes.values()))
+    tasks = F.get(F.from_json(F.lit(json.dumps(_deal(sizes, n_tasks))), "array<array<int>>"), day)
+    own = F.pmod(F.xxhash64("site_id", "address", "postcode"), F.size(tasks)).cast("int")
+    return rows.select("*", F.get(tasks, own).alias("_task")).repartitionById(n_tasks, "_task")

@@ -48,6 +48,14 @@ def test_a_dates_distinct_rows_are_divided_among_tasks(spark, small_tasks):
     assert largest_task(layout.by_date(snaps)) < 80
 
 
+def test_dates_are_dealt_evenly(spark, monkeypatch):
+    """Forty dates of 44 rows make twenty tasks of two dates each."""
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 88)
+    days = spark.range(40).select(F.date_add(F.lit("2023-12-20"), F.col("id").cast("int")).alias("Dateofoccurance"))
+    rows = snapshots(spark).filter("Dateofoccurance = '2024-01-01'").drop("Dateofoccurance").crossJoin(days)
+    assert largest_task(layout.by_date(rows)) == 88
+
+
 def test_many_rows_make_larger_tasks_before_more(spark, monkeypatch):
     """Beyond 200 tasks a shuffle sorts whole input splits in memory."""
     monkeypatch.setattr(layout, "ROWS_PER_TASK", 1)
