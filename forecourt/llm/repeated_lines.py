@@ -14,6 +14,8 @@ delete; everything else works on eight bytes a line.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +37,11 @@ def _lines(text: Column) -> Column:
 
 def _hash(line: Column) -> Column:
     """A line's hash, its lowest byte being the number of its words (255 for more)."""
-    bare = F.trim(F.translate(line, "\n\t\r", "   "))
+    # Replacing one character at a time is faster than translate, which looks up every character of the line.
+    bare = line
+    for space in "\n\t\r":
+        bare = F.replace(bare, F.lit(space), F.lit(" "))
+    bare = F.trim(bare)
     words = F.when(bare == "", 0).otherwise(F.length(bare) - F.length(F.replace(bare, F.lit(" "))) + 1)
     return F.xxhash64(bare).bitwiseAND(F.lit(-256)).bitwiseOR(F.least(words, F.lit(255)).cast("long"))
 
@@ -66,17 +72,36 @@ def _fingerprints(lines: Column) -> Column:
     return F.concat(long, _bound(runs, chosen))
 
 
-def _extended(own: Column, first: Column, at: Column, start: Column, span: Column) -> Column:
-    """Places in ``own`` of the run around ``at`` that agrees with ``first`` around ``start``.
+def _places(own: Column, first: Column, matches: Column) -> Column:
+    """Places in ``own`` of the runs around ``matches`` that agree with ``first``.
 
-    None if the ``span`` lines themselves differ, as they do in another row that repeats the id.
+    Matches at the same distance from their source follow one another within a
+    passage, so each is extended only as far as its neighbour, which goes on
+    from there.  A match whose own lines differ, as they do in another row that
+    repeats the id, doesn't count.
     """
-    differs = lambda k: ~F.coalesce(F.get(own, at + k) == F.get(first, start + k), F.lit(False))
-    after = F.filter(F.sequence(F.lit(0), span + REACH), differs)
-    before = F.filter(F.sequence(F.lit(1), F.lit(REACH + 1)), lambda k: differs(-k))
-    right = F.coalesce(F.get(after, F.lit(0)), span + REACH + 1)
-    left = F.coalesce(F.get(before, F.lit(0)), F.lit(REACH + 2))
-    return F.when(right >= span, F.sequence(at - left + 1, at + right - 1)).otherwise(F.array().cast("array<int>"))
+    differs = lambda i, shift: ~F.coalesce(F.get(own, i) == F.get(first, i - shift), F.lit(False))
+    fields = lambda m: (m["at"] - m["start"], m["at"], m["at"] + m["span"])
+    agrees = lambda shift, at, end: ~F.exists(F.sequence(at, end - 1), lambda i: differs(i, shift))
+    real = F.filter(matches, lambda m: agrees(*fields(m)))
+
+    def extended(edge: Callable[[Column, Column], Column], by: int) -> Column:
+        """Places from each match's edge on, in steps of ``by``."""
+        edges = F.array_sort(F.transform(real, lambda m: F.struct(fields(m)[0].alias("shift"), edge(*fields(m)[1:]).alias("edge"))))
+
+        def run(order: Column) -> Column:
+            def places(m: Column, i: Column) -> Column:
+                near = F.get(order, i + by)
+                most = F.when(near["shift"] == m["shift"], F.least(F.abs(near["edge"] - m["edge"]), F.lit(REACH + 1))).otherwise(REACH + 1)
+                stop = F.filter(F.sequence(F.lit(0), most), lambda k: (k == most) | differs(m["edge"] + (k + 1) * by, m["shift"]))
+                return F.sequence(m["edge"], m["edge"] + F.get(stop, F.lit(0)) * by)
+
+            return F.flatten(F.transform(order, places))
+
+        return _bound(edges, run)
+
+    within = F.flatten(F.transform(real, lambda m: F.sequence(m["at"], m["at"] + m["span"] - 1)))
+    return F.array_distinct(F.concat(within, extended(lambda at, end: at, -1), extended(lambda at, end: end - 1, 1)))
 
 
 def _version(text: str) -> Column:
@@ -104,9 +129,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     runs = matches.join(hashed, "id").join(source, "first").select(
         "id",
         "version",
-        F.array_distinct(
-            F.flatten(F.transform("matches", lambda m: _extended(F.col("lines"), F.col("source"), m["at"], m["start"], m["span"])))
-        ).alias("gone"),
+        _places(F.col("lines"), F.col("source"), F.col("matches")).alias("gone"),
     )
     runs = runs.where(F.size("gone") > 0)
     return runs.groupBy("id", "version").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))

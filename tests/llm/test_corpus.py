@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import base64
+import itertools
 import math
 import os
+import random
 import zlib
 from collections import Counter
 from urllib.parse import quote
@@ -24,7 +26,7 @@ from forecourt.llm.licenses import license_scan
 from forecourt.llm.near_duplicates import TOKENS, minwise_tokens, near_duplicates
 from forecourt.llm.packing import TOKENIZER, OpenSequences, pack_documents
 from forecourt.llm.quality_rules import POLICIES, ablations, passes, quality_ledger
-from forecourt.llm.repeated_lines import without_repeated_lines
+from forecourt.llm.repeated_lines import REACH, _places, without_repeated_lines
 from forecourt.llm.secret_scan import find_secrets, written
 from forecourt.llm.toxicity import toxicity_scores, train, without_toxic
 
@@ -297,6 +299,30 @@ def test_rows_that_repeat_an_id_keep_their_own_text(spark):
     assert sorted((r["doc_id"], r["text"]) for r in df.collect()) == sorted([(1, copied), (5, ""), (5, own), (5, own)])
 
 
+def test_matches_are_extended_as_far_as_the_lines_agree(spark):
+    """Neighbouring matches share the work; the places are those of every match extended by itself."""
+    rng, rows = random.Random(33), []
+    for _ in range(200):
+        source = [rng.randrange(4) for _ in range(rng.randrange(5, 70))]
+        shift = rng.randrange(-3, 4)
+        own = [source[i - shift] if 0 <= i - shift < len(source) and rng.random() < 0.97 else 9 for i in range(len(source))]
+        spans = [(rng.randrange(len(own)), rng.choice((1, 3)), rng.choice((shift, shift, shift, 1))) for _ in range(rng.randrange(1, 9))]
+        rows.append((own, source, [(at, at - by, span) for at, span, by in spans]))
+
+    def expected(own, source, matches):
+        found = set()
+        for at, start, span in matches:
+            same = lambda k: 0 <= at + k < len(own) and 0 <= start + k < len(source) and own[at + k] == source[start + k]
+            if all(same(k) for k in range(span)):
+                for steps in (range(span + REACH + 1), range(-1, -REACH - 2, -1)):
+                    found |= {at + k for k in itertools.takewhile(same, steps)}
+        return sorted(found)
+
+    df = spark.createDataFrame(rows, "own array<long>, source array<long>, matches array<struct<at int, start int, span int>>")
+    got = df.select("own", "source", "matches", F.sort_array(_places(F.col("own"), F.col("source"), F.col("matches"))).alias("places")).collect()
+    assert len(got) == 200 and all(r["places"] == expected(r["own"], r["source"], r["matches"]) for r in got)
+
+
 @pytest.mark.parametrize("odd", ["<![foo[x]]>", "<![ x>", "<![CDATA[ x ]]>", "<!doctype html><!-- -- -->", "<![if IE]>"])
 def test_main_text_of_odd_pages(odd):
     """Odd declarations, an unclosed head, and classes that describe the layout hide no text."""
