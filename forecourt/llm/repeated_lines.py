@@ -27,7 +27,8 @@ LONG, LEAST, RUN = 15, 10, 3
 #: How far a match is extended beyond a fingerprint; within a passage the next one is nearer.
 REACH = 20
 _NOT_BLANK = r"(?![^\S\n]*+(?:\n|\z))"
-_END = rf"(?<=\n){_NOT_BLANK}|(?<=[.!?] ){_NOT_BLANK}"
+# The first look behind is quick and rules out most places.
+_END = rf"(?<=[\n ])(?:(?<=\n)|(?<=[.!?] )){_NOT_BLANK}"
 
 
 def _lines(text: Column) -> Column:
@@ -60,16 +61,17 @@ def _run(lines: Column, i: Column) -> Column:
     return F.coalesce(*(F.when(enough(n), F.xxhash64(*parts[:n])) for n in range(RUN, LEAST + 1)))
 
 
-def _fingerprints(lines: Column) -> Column:
-    """(place, hash, lines covered) of the long lines and of each smallest run of two neighbours."""
+def _marked_runs(lines: Column) -> Column:
+    """For each place the fingerprint of its run, if it is the smallest of two neighbours, else null."""
+    smallest = lambda r: F.transform(r, lambda h, i: F.when((h <= F.coalesce(F.get(r, i + 1), h)) | (h < F.coalesce(F.get(r, i - 1), h)), h))
+    return _bound(F.transform(lines, lambda _, i: _run(lines, i)), smallest)
+
+
+def _fingerprints(lines: Column, runs: Column) -> Column:
+    """(place, hash, lines covered) of the long lines and of the marked runs."""
     struct = lambda i, h, n: F.struct(i.alias("at"), h.alias("mark"), F.lit(n).alias("span"))
-    long = F.filter(F.transform(lines, lambda x, i: struct(i, F.when(_words(x) >= LONG, x), 1)), lambda m: m["mark"].isNotNull())
-    runs = F.transform(lines, lambda _, i: _run(lines, i))
-    chosen = lambda r: F.filter(
-        F.transform(r, lambda h, i: struct(i, F.when((h <= F.coalesce(F.get(r, i + 1), h)) | (h < F.coalesce(F.get(r, i - 1), h)), h), RUN)),
-        lambda m: m["mark"].isNotNull(),
-    )
-    return F.concat(long, _bound(runs, chosen))
+    long = F.transform(lines, lambda x, i: struct(i, F.when(_words(x) >= LONG, x), 1))
+    return F.filter(F.concat(long, F.transform(runs, lambda h, i: struct(i, h, RUN))), lambda m: m["mark"].isNotNull())
 
 
 def _places(own: Column, first: Column, matches: Column) -> Column:
@@ -115,8 +117,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     known = rows.where("id is not null and text <> ''")
-    hashed = cut_lineage(known.select("id", _version("text").alias("version"), F.transform(_lines(F.col("text")), _hash).alias("lines")))
-    marks = hashed.select("id", F.inline(_bound(F.col("lines"), _fingerprints)))
+    both = lambda lines: F.struct(lines.alias("lines"), _marked_runs(lines).alias("runs"))
+    hashed = cut_lineage(known.select("id", _version("text").alias("version"), _bound(F.transform(_lines(F.col("text")), _hash), both).alias("kept")))
+    marks = hashed.select("id", F.inline(_fingerprints(F.col("kept.lines"), F.col("kept.runs"))))
+    hashed = hashed.select("id", "version", F.col("kept.lines").alias("lines"))
     firsts = marks.groupBy("mark").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
     firsts = cut_lineage(firsts.where("n > 1").select("mark", F.col("first.id").alias("first"), F.col("first.at").alias("start")))
     matches = (
