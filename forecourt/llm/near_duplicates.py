@@ -238,7 +238,7 @@ def near_duplicates(
         mixed = cut_lineage(unsettled.join(mixed, "node", "left_semi"))
         if mixed.isEmpty():
             break
-        found, large = _candidates(_branch(mixed, tokens, branches), small, similarity)
+        found, large = _candidates(cut_lineage(_branch(mixed, tokens, branches)), small, similarity)
         unsettled = unsettled.join(mixed.select("node").distinct(), "node", "left_anti").union(large)
         links = links.union(found)
     sure = cut_lineage(_confirmed(links, texts, similarity, shingle_words).union(same))

@@ -115,6 +115,24 @@ def test_components_follow_chains(spark):
     assert found == {**dict.fromkeys(range(41), 0), 90: 90, 100: 90}
 
 
+def test_components_join_links_of_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("forecourt.llm.components.PARTITION", 16)
+    links = [(f"{k:02}", f"{(k + 10) % 60:02}") for k in range(60)]
+    found = {r.node: r.component for r in components(spark.createDataFrame(links, "x string, y string")).collect()}
+    assert found == {f"{k:02}": f"{k % 10:02}" for k in range(60)}
+
+
+def test_few_links_are_connected_in_few_jobs(spark):
+    links = spark.createDataFrame([(k, k + 1) for k in range(40)], "x long, y long")
+    spark.sparkContext.setJobGroup("few links", "a chain")
+    try:
+        components(links).collect()
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("few links")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 8
+
+
 def test_packing_is_a_round_trip(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     rows = pack_documents(docs, path, capacity=64, with_ids=True).collect()
