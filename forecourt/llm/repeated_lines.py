@@ -36,15 +36,22 @@ def _lines(text: Column) -> Column:
     return F.split(text, _END, -1)
 
 
-def _hash(line: Column) -> Column:
-    """A line's hash, its lowest byte being the number of its words (255 for more)."""
-    # Replacing one character at a time is faster than translate, which looks up every character of the line.
-    bare = line
-    for space in "\n\t\r":
-        bare = F.replace(bare, F.lit(space), F.lit(" "))
-    bare = F.trim(bare)
-    words = F.when(bare == "", 0).otherwise(F.length(bare) - F.length(F.replace(bare, F.lit(" "))) + 1)
-    return F.xxhash64(bare).bitwiseAND(F.lit(-256)).bitwiseOR(F.least(words, F.lit(255)).cast("long"))
+def _hashes(lines: Column) -> Column:
+    """Each line's hash, its lowest byte being the number of its words (255 for more)."""
+
+    def bare(line: Column) -> Column:
+        # Replacing one character at a time is faster than translate, which looks up every character of the line.
+        for space in "\n\t\r":
+            line = F.replace(line, F.lit(space), F.lit(" "))
+        return F.trim(line)
+
+    def hashed(line: Column) -> Column:
+        spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+        words = F.when(line == "", 0).otherwise(spaces + 1)
+        return F.xxhash64(line).bitwiseAND(F.lit(-256)).bitwiseOR(F.least(words, F.lit(255)).cast("long"))
+
+    # Two passes, since a line is looked at several times once it is bare.
+    return F.transform(F.transform(lines, bare), hashed)
 
 
 def _words(line: Column) -> Column:
@@ -85,9 +92,8 @@ def _places(own: Column, first: Column, matches: Column) -> Column:
     differs = lambda i, shift: ~F.coalesce(F.get(own, i) == F.get(first, i - shift), F.lit(False))
     fields = lambda m: (m["at"] - m["start"], m["at"], m["at"] + m["span"])
     agrees = lambda shift, at, end: ~F.exists(F.sequence(at, end - 1), lambda i: differs(i, shift))
-    real = F.filter(matches, lambda m: agrees(*fields(m)))
 
-    def extended(edge: Callable[[Column, Column], Column], by: int) -> Column:
+    def extended(real: Column, edge: Callable[[Column, Column], Column], by: int) -> Column:
         """Places from each match's edge on, in steps of ``by``."""
         edges = F.array_sort(F.transform(real, lambda m: F.struct(fields(m)[0].alias("shift"), edge(*fields(m)[1:]).alias("edge"))))
 
@@ -102,8 +108,11 @@ def _places(own: Column, first: Column, matches: Column) -> Column:
 
         return _bound(edges, run)
 
-    within = F.flatten(F.transform(real, lambda m: F.sequence(m["at"], m["at"] + m["span"] - 1)))
-    return F.array_distinct(F.concat(within, extended(lambda at, end: at, -1), extended(lambda at, end: end - 1, 1)))
+    def around(real: Column) -> Column:
+        within = F.flatten(F.transform(real, lambda m: F.sequence(m["at"], m["at"] + m["span"] - 1)))
+        return F.array_distinct(F.concat(within, extended(real, lambda at, end: at, -1), extended(real, lambda at, end: end - 1, 1)))
+
+    return _bound(F.filter(matches, lambda m: agrees(*fields(m))), around)
 
 
 def _version(text: str) -> Column:
@@ -118,7 +127,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     known = rows.where("id is not null and text <> ''")
     both = lambda lines: F.struct(lines.alias("lines"), _marked_runs(lines).alias("runs"))
-    hashed = cut_lineage(known.select("id", _version("text").alias("version"), _bound(F.transform(_lines(F.col("text")), _hash), both).alias("kept")))
+    hashed = cut_lineage(known.select("id", _version("text").alias("version"), _bound(_hashes(_lines(F.col("text"))), both).alias("kept")))
     marks = hashed.select("id", F.inline(_fingerprints(F.col("kept.lines"), F.col("kept.runs"))))
     hashed = hashed.select("id", "version", F.col("kept.lines").alias("lines"))
     firsts = marks.groupBy("mark").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
@@ -135,8 +144,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "version",
         _places(F.col("lines"), F.col("source"), F.col("matches")).alias("gone"),
     )
-    runs = runs.where(F.size("gone") > 0)
-    return runs.groupBy("id", "version").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone"))
+    # Runs without places are left out after grouping; a condition on them would find all places a second time.
+    return runs.groupBy("id", "version").agg(F.array_distinct(F.flatten(F.collect_list("gone"))).alias("gone")).where(F.size("gone") > 0)
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -26,7 +26,7 @@ from forecourt.llm.licenses import license_scan
 from forecourt.llm.near_duplicates import TOKENS, minwise_tokens, near_duplicates
 from forecourt.llm.packing import TOKENIZER, OpenSequences, pack_documents
 from forecourt.llm.quality_rules import POLICIES, ablations, passes, quality_ledger
-from forecourt.llm.repeated_lines import REACH, _places, without_repeated_lines
+from forecourt.llm.repeated_lines import REACH, _places, repeated_lines, without_repeated_lines
 from forecourt.llm.secret_scan import find_secrets, written
 from forecourt.llm.toxicity import toxicity_scores, train, without_toxic
 
@@ -378,3 +378,13 @@ def test_secrets_below_many_escapes_and_in_large_compressed_data():
     assert (0, 2, len(nested)) in find_secrets(nested)[1]
     packed = base64.b64encode(zlib.compress(b"x y " * 500_000 + secret.encode())).decode()
     assert find_secrets(f"see {packed} end")[1] == [(0, 4, 4 + len(packed))]
+
+
+def test_places_of_repeats_are_found_once(spark):
+    """A condition on the places would make Spark work them out twice, for the condition and for the result."""
+    passage = "one long line that has more than fifteen words so that it is a passage of its own here."
+    docs = spark.createDataFrame([(1, passage), (2, passage)], "doc_id long, text string")
+    found = repeated_lines(docs)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("matches#") and sum("array_distinct(concat(" in line for line in plan.splitlines()) == 1
+    assert [(r.id, r.gone) for r in found.collect()] == [(2, [0])]
