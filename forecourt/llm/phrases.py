@@ -8,7 +8,8 @@ more than the corpus itself.  The tasks are therefore split into two shards:
    proportional share of the wanted support.  A run that is frequent overall
    must be so in one shard at least.
 2. The locally frequent runs of all shards together are the candidates, kept
-   as one bit a hash in a map of fixed size.
+   as one bit a hash in a map of fixed size.  Those that all shards together
+   count too rarely are left out.
 3. A second pass counts every candidate over all texts, as text, exactly.
 
 Runs that share a hash with a frequent one are only counted in vain.
@@ -166,21 +167,23 @@ def _shard_counts(batches: Iterable[pa.RecordBatch], longest: int, shards: int)
             yield pa.RecordBatch.from_arrays(columns, names=["range", "shard", "places", "n"])
 
 
-def _frequent_places(batches: Iterable[pa.RecordBatch], support: int) -> Iterator[pa.RecordBatch]:
-    """Bits of the places with local support, from rows in order of range and shard."""
+def _frequent_places(batches: Iterable[pa.RecordBatch], support: int, overall: int) -> Iterator[pa.RecordBatch]:
+    """Bits of the places with local support and with enough occurrences overall, from rows in order of range and shard."""
     width = 1 << (MAP_BITS - RANGE_BITS)
-    total, bits, at = np.zeros(width, np.uint32), np.zeros(width, bool), (-1, -1)
+    total, whole, bits, at = np.zeros(width, np.uint32), np.zeros(width, np.uint64), np.zeros(width, bool), (-1, -1)
 
     def ranges(rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
         nonlocal at
         for r, shard, places, n in rows:
             if (r, shard) != at:
                 np.logical_or(bits, total >= support, out=bits)
+                np.add(whole, total, out=whole)
                 total[:] = 0
                 if r != at[0]:
                     if at[0] >= 0:
-                        yield pa.RecordBatch.from_pydict({"range": pa.array([at[0]], pa.int32()), "bits": [np.packbits(bits).tobytes()]})
+                        yield pa.RecordBatch.from_pydict({"range": pa.array([at[0]], pa.int32()), "bits": [np.packbits(bits & (whole >= overall)).tobytes()]})
                     bits[:] = False
+                    whole[:] = 0
                 at = r, shard
             total[np.frombuffer(places, "<u2")] += np.frombuffer(n, np.uint8)
 
@@ -223,7 +226,7 @@ def frequent_phrases(texts: DataFrame, min_count: int, longest: int = 3, shards:
     spark, support = texts.sparkSession, min(_MOST, -(-min_count // shards))
     local = texts.mapInArrow(lambda b: _shard_counts(b, longest, shards), "range int, shard int, places binary, n binary")
     ordered = local.repartition("range").sortWithinPartitions("range", "shard")
-    frequent = ordered.mapInArrow(lambda b: _frequent_places(b, support), "range int, bits binary")
+    frequent = ordered.mapInArrow(lambda b: _frequent_places(b, support, min(_MOST, min_count)), "range int, bits binary")
     # At most 2**MAP_BITS bits in all, however large the corpus is.
     bits = np.zeros((1 << RANGE_BITS, 1 << (MAP_BITS - RANGE_BITS - 3)), np.uint8)
     for r in frequent.toLocalIterator():

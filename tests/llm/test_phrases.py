@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from forecourt.llm import phrases
@@ -78,3 +79,14 @@ def test_long_texts_are_counted_in_blocks(monkeypatch):
 def test_nothing_frequent(spark, count):
     docs = spark.createDataFrame([("one row only", "en")] * count, "text string, lang string")
     assert collocations(docs).collect() == []
+
+
+def test_runs_too_rare_overall_are_no_candidates():
+    """Places 1 to 4 occur 6+3, 6+4, 5+0 and 4+6 times in two shards."""
+    import pyarrow as pa
+
+    shards = [([1, 2, 3, 4], [6, 6, 5, 4]), ([1, 2, 4], [3, 4, 6])]
+    rows = [{"range": 0, "shard": k, "places": np.array(p, "<u2").tobytes(), "n": bytes(n)} for k, (p, n) in enumerate(shards)]
+    (found,) = phrases._frequent_places([pa.RecordBatch.from_pylist(rows)], 5, 10)
+    bits = np.unpackbits(np.frombuffer(found["bits"][0].as_py(), np.uint8))
+    assert np.flatnonzero(bits).tolist() == [2, 4]
